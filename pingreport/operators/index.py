@@ -135,3 +135,52 @@ def id_mismatches(index_docs: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFra
         F.octet_length(nat).cast("int").alias("natural_bytes"),
     )
     return df.where(F.col("expected_id").isNull() | (F.col("doc_id") != F.col("expected_id")))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the index audits.
+DOC_WINDOWS_SQL = """
+SELECT doc_id, time, sim, lonlat, count,
+       CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND try_strptime(time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+                 AND sim IS NOT NULL AND lonlat IS NOT NULL AND count IS NOT NULL
+            THEN make_timestamp((epoch_ms(try_strptime(time, '%Y-%m-%d %H:%M:%S'))
+                 - (((epoch_ms(try_strptime(time, '%Y-%m-%d %H:%M:%S')) % 30000) + 30000) % 30000)) * 1000)
+       END AS window_start
+FROM index_docs
+"""
+
+STALE_DOC_AUDIT_SQL = f"""
+WITH d AS ({DOC_WINDOWS_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER w AS rn, first_value(doc_id) OVER w AS kept_doc_id
+    FROM d WHERE window_start IS NOT NULL
+    WINDOW w AS (PARTITION BY sim, lonlat, window_start ORDER BY count DESC, time DESC, doc_id DESC)
+)
+SELECT doc_id, sim, lonlat, window_start, count, kept_doc_id FROM ranked WHERE rn > 1
+"""
+
+INDEX_OVERCOUNT_SQL = f"""
+WITH d AS ({DOC_WINDOWS_SQL})
+SELECT sim, lonlat, window_start, count(*) AS docs, sum(count)::BIGINT AS sum_count, max(count) AS max_count,
+       (sum(count) - max(count))::BIGINT AS overcount
+FROM d WHERE window_start IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+INDEX_COMPACTION_SQL = f"""
+WITH stale AS ({STALE_DOC_AUDIT_SQL})
+SELECT i.doc_id, i.time, i.sim, i.lonlat, i.count,
+       CASE WHEN s.doc_id IS NULL THEN 'keep' ELSE 'delete' END AS action
+FROM index_docs i LEFT JOIN stale s ON i.doc_id = s.doc_id
+"""
+
+DOC_ID_CHECK_SQL = """
+WITH n AS (
+    SELECT doc_id, regexp_replace(time, ' ', '_') || '-' || sim || '-' || lonlat AS natural FROM index_docs
+), e AS (
+    SELECT doc_id, CASE WHEN strlen(natural) > 512 THEN sha256(natural) ELSE natural END AS expected_id,
+           strlen(natural)::INTEGER AS natural_bytes
+    FROM n
+)
+SELECT doc_id, expected_id, natural_bytes FROM e WHERE expected_id IS NULL OR doc_id <> expected_id
+"""
