@@ -21,27 +21,33 @@ def _whole_object(value: Column) -> Column:
     return stripped.startswith("{") & stripped.endswith("}")
 
 
+def decode_array(value: Column) -> Column:
+    """The message parsed as ``array<struct<dt, sim, lonlat>>`` after wrapping it in ``[ ... ]``.
+
+    The wrapping makes trailing text after the object, a second object or a
+    top-level array show up as an array of other than one element, instead of
+    being ignored by the parser.
+    """
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{PING_FIELDS}>", JSON_OPTIONS)
+
+
+def decoded_ok(value: Column, decoded: Column) -> Column:
+    """True when ``value`` is exactly one JSON object, given its ``decode_array``."""
+    ok = value.isNotNull() & (F.size(decoded) == 1) & F.get(decoded, 0).isNotNull() & _whole_object(value)
+    return F.coalesce(ok, F.lit(False))
+
+
 def parse_message(value: Column) -> Column:
     """Decode a message into ``struct<ok, dt, sim, lonlat>``.
 
-    ``ok`` is true when the text is exactly one JSON object. The parser is
-    wrapped in ``[ ... ]`` so that trailing text after the object, a second
-    object or a top-level array fail the parse instead of being ignored, and
-    the first/last character check rejects what the wrapping cannot.
-    Non-string values are kept as their JSON text, JSON null as SQL null, and
-    a repeated field takes its last value.
+    ``ok`` is true when the text is exactly one JSON object. Non-string values
+    are kept as their JSON text, JSON null as SQL null, and a repeated field
+    takes its last value. For large inputs prefer ``parse_pings``, which
+    parses the text once in its own projection.
     """
-    wrapped = F.from_json(
-        F.concat(F.lit("["), value, F.lit("]")), f"array<{PING_FIELDS}>", JSON_OPTIONS
-    )
-    first = F.get(wrapped, 0)
-    ok = (
-        value.isNotNull()
-        & (F.size(wrapped) == 1)
-        & first.isNotNull()
-        & _whole_object(value)
-    )
-    ok = F.coalesce(ok, F.lit(False))
+    decoded = decode_array(value)
+    first = F.get(decoded, 0)
+    ok = decoded_ok(value, decoded)
     return F.struct(
         ok.alias("ok"),
         F.when(ok, first["dt"]).alias("dt"),

@@ -1,8 +1,9 @@
 """Reading and writing the ``dt`` text.
 
-All arithmetic is on epoch seconds or milliseconds, so parsing does not depend
-on the session time zone. Formatting uses the session zone, which the jobs pin
-to UTC.
+Parsing builds each time from Spark's own date arithmetic (``make_timestamp``
+plus an interval), reading every field once, so the expressions stay small
+enough for whole-stage code generation. Times are read in UTC whatever the
+session zone; formatting uses the session zone, which the jobs pin to UTC.
 """
 
 from __future__ import annotations
@@ -15,79 +16,45 @@ from pingreport.config import EPOCH_MILLIS, LENIENT, STRICT
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Lenient layout: optional leading white space, then Y-M-D h:m:s as runs of
-# ASCII digits; anything after the seconds is ignored.
-_LENIENT_PATTERN = r"^\s*([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+# ASCII digits; anything after the seconds is ignored. A run is at most nine
+# digits, so every field fits an INT; longer runs do not match.
+_LENIENT_PATTERN = r"^\s*([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9}) ([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9})"
 _STRICT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _EPOCH_PATTERN = r"^-?[0-9]{1,18}$"
-# Longest digit run read as a number; longer runs are out of range.
-_MAX_FIELD_DIGITS = 9
 
-# Representable range of TIMESTAMP, in seconds: 0001-01-01 to 9999-12-31 23:59:59.
-_MIN_SECONDS = -62_135_596_800
-_MAX_SECONDS = 253_402_300_799
+# Representable range of TIMESTAMP, in milliseconds: 0001-01-01 to 9999-12-31 23:59:59.999.
+_MIN_MILLIS = -62_135_596_800_000
+_MAX_MILLIS = 253_402_300_799_999
 
 
-def days_from_civil(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date, in integer arithmetic."""
-    y = year - F.when(month <= 2, 1).otherwise(0)
-    era = F.floor(y / 400)
-    yoe = y - era * 400
-    mp = F.when(month > 2, month - 3).otherwise(month + 9)
-    doy = F.floor((153 * mp + 2) / 5) + day - 1
-    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
-    return era * 146097 + doe - 719468
+def _field(dt: Column, i: int) -> Column:
+    return F.regexp_extract(dt, _LENIENT_PATTERN, i).try_cast("int")
 
 
-def _fields(dt: Column) -> list[Column]:
-    parts = [F.regexp_extract(dt, _LENIENT_PATTERN, i) for i in range(1, 7)]
-    return [
-        F.when((F.length(p) > 0) & (F.length(p) <= _MAX_FIELD_DIGITS), p.cast("bigint"))
-        for p in parts
-    ]
-
-
-def _civil_seconds(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    months = y * 12 + (mo - 1)
-    year = F.floor(months / 12)
-    month = months - year * 12 + 1
-    days = days_from_civil(year, month, F.lit(1)) + (d - 1)
-    return days * 86400 + h * 3600 + mi * 60 + s
-
-
-def lenient_seconds(dt: Column) -> Column:
-    """Epoch seconds of ``dt`` read leniently, or null.
+def lenient_ts(dt: Column) -> Column:
+    """``dt`` read leniently as a UTC timestamp with whole seconds, or null.
 
-    Months overflow into years, then days, hours, minutes and seconds are
-    added, so ``2018-02-30 10:11:22`` reads as ``2018-03-02 10:11:22``.
+    The time is Y-01-01 00:00:00 plus M-1 months, then D-1 days, h hours,
+    m minutes and s seconds, so fields that overflow roll forward:
+    ``2018-02-30 10:11:22`` reads as ``2018-03-02 10:11:22``. A result out of
+    the timestamp range is null.
     """
-    secs = _civil_seconds(*_fields(dt))
-    return F.when(secs.between(_MIN_SECONDS, _MAX_SECONDS), secs)
-
-
-def lenient_ts(dt: Column) -> Column:
-    """``dt`` read leniently as a UTC timestamp with whole seconds, or null."""
-    return F.timestamp_seconds(lenient_seconds(dt))
+    y, mo, d, h, mi, s = (_field(dt, i) for i in range(1, 7))
+    year_start = F.make_timestamp(y, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    offset = F.make_interval(F.lit(0), mo - 1, F.lit(0), d - 1, h, mi, s.cast("decimal(18,6)"))
+    return F.try_add(year_start, offset)
 
 
 def strict_ts(dt: Column) -> Column:
-    """``dt`` read strictly as ``yyyy-MM-dd HH:mm:ss`` naming a real time, or null."""
-    y, mo, d, h, mi, s = _fields(dt)
-    month_days = days_from_civil(y, mo + 1, F.lit(1)) - days_from_civil(y, mo, F.lit(1))
-    real = (
-        mo.between(1, 12)
-        & d.between(1, month_days)
-        & h.between(0, 23)
-        & mi.between(0, 59)
-        & s.between(0, 59)
-    )
-    return F.when(dt.rlike(_STRICT_PATTERN) & real, lenient_ts(dt))
+    """``dt`` read strictly as ``yyyy-MM-dd HH:mm:ss`` naming a real time in UTC, or null."""
+    parsed = F.try_to_timestamp(F.concat(dt, F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss z"))
+    return F.when(dt.rlike(_STRICT_PATTERN), parsed)
 
 
 def millis_text_ts(text: Column) -> Column:
     """Text of an optional '-' and 1 to 18 digits read as epoch milliseconds, or null."""
-    ms = F.when(text.rlike(_EPOCH_PATTERN), text).cast("decimal(20,0)")
-    in_range = ms.between(_MIN_SECONDS * 1000, _MAX_SECONDS * 1000 + 999)
-    return F.timestamp_millis(F.when(in_range, ms.cast("bigint")))
+    ms = F.when(text.rlike(_EPOCH_PATTERN), text).try_cast("bigint")
+    return F.timestamp_millis(F.when(ms.between(_MIN_MILLIS, _MAX_MILLIS), ms))
 
 
 def epoch_millis_ts(dt: Column) -> Column:

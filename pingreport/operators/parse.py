@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingreport.config import DEFAULT, ReportConfig
-from pingreport.functions.messages import parse_message
+from pingreport.functions.messages import decode_array, decoded_ok
 from pingreport.functions.timestamps import parse_time
 
 BAD_JSON = "bad_json"
@@ -42,21 +42,28 @@ def reject_reason(json_ok: Column, dt: Column, ts: Column, sim: Column, lonlat:
 def parse_pings(messages: DataFrame, cfg: ReportConfig = DEFAULT, value_col: str = "value") -> DataFrame:
     """Add ``dt, sim, lonlat, ts, reason`` to every message; no row is dropped.
 
-    ``reason`` is null for a countable ping. The decoded struct is built once
-    and its fields are read from it, so the JSON text is parsed once per row.
+    ``reason`` is null for a countable ping. Each step is its own projection,
+    so the JSON text is parsed once and the time text read once per row. The
+    result passes through a one-row generator, which keeps later filters on
+    ``reason`` above the parse: pushed below it, a filter would inline the
+    whole parse, several times over, into its condition.
     """
     kept = messages.columns
-    decoded = messages.select(*kept, parse_message(F.col(value_col)).alias("_msg"))
-    fields = decoded.select(
+    value = F.col(value_col)
+    decoded = messages.select(*kept, decode_array(value).alias("_arr"))
+    first = decoded.select(
+        *kept, decoded_ok(value, F.col("_arr")).alias("_json_ok"), F.get("_arr", 0).alias("_first")
+    )
+    fields = first.select(
         *kept,
-        F.col("_msg.ok").alias("_json_ok"),
-        F.col("_msg.dt").alias("dt"),
-        F.col("_msg.sim").alias("sim"),
-        F.col("_msg.lonlat").alias("lonlat"),
+        "_json_ok",
+        *[F.when(F.col("_json_ok"), F.col("_first")[f]).alias(f) for f in ("dt", "sim", "lonlat")],
     )
     timed = fields.withColumn("ts", parse_time(F.col("dt"), cfg.time_format))
     reason = reject_reason(F.col("_json_ok"), F.col("dt"), F.col("ts"), F.col("sim"), F.col("lonlat"))
-    return timed.withColumn("reason", reason).drop("_json_ok")
+    out = [*kept, "dt", "sim", "lonlat", "ts"]
+    result = timed.select(*out, reason.alias("reason"))
+    return result.select(F.inline(F.array(F.struct(*result.columns))))
 
 
 def valid_pings(parsed: DataFrame) -> DataFrame:
