@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from pingreport.operators.reports import assign_windows
 from pingreport.plans.common import valid_messages
+from pingreport.session import ship_by_value
+
+ship_by_value(__name__)
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1% for the few
 # window groups, 2% for the many per-SIM groups (a 4 K-register sketch each).

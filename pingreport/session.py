@@ -59,3 +59,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions and classes of ``module_name`` by value for Python workers.
+
+    Code that runs inside tasks (``mapInPandas``, ``foreachPartition``) then
+    reaches the executors with the job, whether or not the package is
+    installed there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
