@@ -176,10 +176,10 @@ FROM index_docs i LEFT JOIN stale s ON i.doc_id = s.doc_id
 
 DOC_ID_CHECK_SQL = """
 WITH n AS (
-    SELECT doc_id, regexp_replace(time, ' ', '_') || '-' || sim || '-' || lonlat AS natural FROM index_docs
+    SELECT doc_id, regexp_replace(time, ' ', '_') || '-' || sim || '-' || lonlat AS natural_id FROM index_docs
 ), e AS (
-    SELECT doc_id, CASE WHEN strlen(natural) > 512 THEN sha256(natural) ELSE natural END AS expected_id,
-           strlen(natural)::INTEGER AS natural_bytes
+    SELECT doc_id, CASE WHEN strlen(natural_id) > 512 THEN sha256(natural_id) ELSE natural_id END AS expected_id,
+           strlen(natural_id)::INTEGER AS natural_bytes
     FROM n
 )
 SELECT doc_id, expected_id, natural_bytes FROM e WHERE expected_id IS NULL OR doc_id <> expected_id

@@ -51,7 +51,10 @@ def native_report(stream: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
         beat.alias("heartbeat"),
     )
     bound = f"{lateness_bound_s(cfg)} seconds"
-    counted = rows.withWatermark("event_ts", bound).where(~F.col("heartbeat"))
+    # The predicate reads the event-time column, so the optimizer keeps it
+    # above the watermark, which must still see the heartbeats.
+    keep = F.when(F.col("event_ts").isNotNull(), ~F.col("heartbeat")).otherwise(F.lit(False))
+    counted = rows.withWatermark("event_ts", bound).where(keep)
     agg = counted.groupBy(F.window("event_ts", f"{cfg.window_ms} milliseconds").alias("w"), *KEY).agg(
         F.max("event_ts").alias("latest_ts"), F.count(F.lit(1)).alias("count")
     )

@@ -48,7 +48,7 @@ def rows_of(df) -> list[tuple]:
     for rec in pdf.itertuples(index=False):
         row = []
         for v in rec:
-            if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+            if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT or v is pd.NA:
                 row.append((0, ""))
             elif isinstance(v, float):
                 row.append((1, round(v, 9)))
