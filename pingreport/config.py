@@ -20,7 +20,7 @@ WINDOW_START = "window_start"
 class ReportConfig:
     """Windowing, lateness and sink settings of the report job.
 
-    Durations are in milliseconds. The defaults are those of the original job:
+    Durations are in milliseconds. The defaults are the report job's:
     30 s tumbling windows, 10 s of allowed disorder in the watermark, 30 s of
     allowed lateness, ids that embed the latest event time, index ``simindex``
     of type ``simtype`` and a bulk flush after every action.

@@ -23,7 +23,7 @@ def bounded_id(natural: Column, max_bytes: int = 512) -> Column:
 
 
 def document_id(time: Column, sim: Column, lonlat: Column, max_bytes: int = 512) -> Column:
-    """Id keyed by the window's latest event time (the original job's ids)."""
+    """Id keyed by the window's latest event time (the report job's default ids)."""
     return bounded_id(natural_id(time, sim, lonlat), max_bytes)
 
 

@@ -1,6 +1,6 @@
 """Search-index documents: ids, reduction per id, merges with a snapshot, audits.
 
-The original job writes one document per firing under an id that embeds the
+The report job writes one document per firing under an id that embeds the
 window's latest event time. The index keeps the last write per id, so a
 straggler that raises the latest time writes a second document and leaves the
 first in place: a stale document that makes sums over the index over-count.
@@ -137,7 +137,7 @@ def id_mismatches(index_docs: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFra
     return df.where(F.col("expected_id").isNull() | (F.col("doc_id") != F.col("expected_id")))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the index audits.
+# SQL (DuckDB) over the same tables stating what the index audits return; the tests compare them.
 DOC_WINDOWS_SQL = """
 SELECT doc_id, time, sim, lonlat, count,
        CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')

@@ -7,7 +7,7 @@ that applies decides why a message cannot be counted:
 ``missing_time``  ``dt`` is absent or JSON null (names are case-sensitive)
 ``bad_time``      ``dt`` is present but unreadable in the chosen time format
 ``epoch_zero``    the time is exactly 1970-01-01 00:00:00 UTC, the sentinel
-                  the original job used for "no time"
+                  the report has always treated as "no time"
 ``missing_key``   ``sim`` or ``lonlat`` is absent or null
 """
 

@@ -1,6 +1,6 @@
 """Window reports: counts and latest event time per SIM, position and window.
 
-The original job's window function emits ``(time, sim, lonlat, count)``,
+The report's window function emits ``(time, sim, lonlat, count)``,
 where ``time`` is the greatest event time in the window, not a window bound.
 Here it is a hash aggregate with map-side partial aggregation, so a hot key
 sends one partial row per task through the shuffle, not every ping.

@@ -140,7 +140,7 @@ def ping_publish_roundtrip(spark: SparkSession, data_dir: str, time_format: str
     return write_table(spark, out, "published")
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+# SQL (DuckDB) over the same tables stating what the jobs above return; the tests compare them.
 PARTITION_RATES_SQL = """
 SELECT partition,
        date_trunc('minute', timezone('UTC', broker_ts)) AS minute,

@@ -53,7 +53,7 @@ def late_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.groupBy("ts", "sim", "lonlat").agg(F.count(F.lit(1)).alias("copies"))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+# SQL (DuckDB) over the same tables stating what the jobs above return; the tests compare them.
 LATE_RECORD_PARSE_SQL = r"""
 WITH split AS (
     SELECT partition, "offset", value,

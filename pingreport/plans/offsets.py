@@ -71,7 +71,7 @@ def offset_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.withColumn("reread", F.col("previous_offset") - F.col("committed_offset"))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+# SQL (DuckDB) over the same tables stating what the jobs above return; the tests compare them.
 START_OFFSETS_SQL = """
 WITH ends AS (
     SELECT partition, max("offset") + 1 AS log_end FROM ping_messages GROUP BY 1

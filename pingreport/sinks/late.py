@@ -1,6 +1,6 @@
 """Late-data sink: too-late pings as tab-separated lines.
 
-A Kafka topic is the original target. ``write_late_kafka`` writes there with
+A Kafka topic is the usual target. ``write_late_kafka`` writes there with
 the source position as the record key, so a consumer can drop the copies an
 at-least-once retry leaves. ``write_late_folder`` writes one folder per batch
 id and replaces it on replay, which is exactly-once.

@@ -1,4 +1,4 @@
-"""Building message tables in memory and comparing DataFrames with reference results."""
+"""Building message tables in memory and comparing DataFrames with expected results."""
 
 from __future__ import annotations
 
