@@ -50,14 +50,14 @@ def running_aggregates(
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    w_all = Window.partitionBy(*group, bucket)
     inner = b.select(
         "*",
         *[_agg(kind, value).over(w_in).alias(f"_in_{name}") for name, kind, value in specs],
-        *[_agg(kind, value).over(w_all).alias(f"_tot_{name}") for name, kind, value in specs],
     )
-    totals = inner.groupBy(*group, bucket).agg(
-        *[F.first(f"_tot_{name}").alias(f"_tot_{name}") for name, _, _ in specs]
+    # Bucket totals straight from the input: a hash aggregate that combines
+    # map-side, so the ordered rows are sorted once, not twice.
+    totals = b.groupBy(*group, bucket).agg(
+        *[_agg(kind, value).alias(f"_tot_{name}") for name, kind, value in specs]
     )
     w_prior = (
         (Window.partitionBy(*group) if group else Window.partitionBy())
@@ -77,5 +77,5 @@ def running_aggregates(
             out.append(F.greatest(within, before).alias(name))
         else:
             out.append((F.coalesce(within, F.lit(0)) + F.coalesce(before, F.lit(0))).alias(name))
-    drop = [bucket] + [f"_{p}_{n}" for n, _, _ in specs for p in ("in", "tot", "pre")]
+    drop = [bucket] + [f"_{p}_{n}" for n, _, _ in specs for p in ("in", "pre")]
     return joined.select("*", *out).drop(*drop)
