@@ -16,9 +16,11 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set to a folder every executor can reach. Only when
-    it is unset, as in a local session, a fresh local folder is taken and
-    registered as the checkpoint folder.
+    On a cluster this is set to a folder every executor can reach, and a
+    session without it is refused: a folder on the driver's disk would be lost
+    with the driver and unreadable by executors. Only a local session with it
+    unset, as in tests, takes a fresh local folder and registers it as the
+    checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -31,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="pingreport-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
