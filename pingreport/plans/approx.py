@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pingreport.operators.reports import assign_windows
 from pingreport.plans.common import valid_messages
-from pingreport.session import ship_by_value
+from pingreport.session import checkpoint_root, ship_by_value
 
 ship_by_value(__name__)
 
@@ -81,9 +81,12 @@ def approx_top_sims(spark: SparkSession, data_dir: str) -> DataFrame:
     carries at most a thousand rows per task whatever the data size. Summing
     the kept counts undercounts a SIM by less than 0.1% of all pings, so
     reporting sums of at least 0.9% finds every SIM above 1% and none below 0.9%.
+    The small per-task table is checkpointed to the shared checkpoint folder,
+    so the pings are read once for both the total and the counts.
     """
+    checkpoint_root(spark)
     v = valid_messages(spark, data_dir).select("sim")
-    local = v.mapInPandas(_local_heavy, _LOCAL_SCHEMA)
+    local = v.mapInPandas(_local_heavy, _LOCAL_SCHEMA).checkpoint()
     total = local.select(F.sum("rows")).scalar()
     g = local.where(F.col("sim").isNotNull()).groupBy("sim").agg(F.sum("n").alias("approx_pings"))
     return g.where(F.col("approx_pings") >= (SUPPORT - EPSILON) * total)
