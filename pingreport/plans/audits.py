@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pingreport.config import DEFAULT, EPOCH_MILLIS, ReportConfig
@@ -45,8 +45,9 @@ def arrival_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     for lo in DELAY_BUCKETS_S[1:]:
         bucket = F.when(d >= lo * 1000, F.lit(lo)).otherwise(bucket)
     g = v.groupBy(bucket.cast("int").alias("bucket_lo")).agg(F.count(F.lit(1)).alias("pings"))
-    total = g.select(F.sum("pings")).scalar()
-    return g.withColumn("share", F.col("pings") / total)
+    # One row per bucket, a fixed handful: the total is a window over them,
+    # so the pings are read once.
+    return g.withColumn("share", F.col("pings") / F.sum("pings").over(Window.partitionBy()))
 
 
 def clock_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
