@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pingreport.llm.common import blobs, byte_buckets, order_key
 
 GRAM = 24
-SEGMENT = 1 << 18
+SEGMENT = 1 << 17
 COMBINE_BYTES = 48 << 20
 BASE = 0x5851F42D4C957F2D
 
@@ -81,8 +81,9 @@ def window_runs(buf: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     inside = np.ones(len(low), bool)
     for end in ends[:-1]:
         inside[max(0, end - length + 1) : end] = False
-    cut = np.flatnonzero((low[1:] != low[:-1]) | (inside[1:] != inside[:-1])) + 1
-    cut = np.union1d(cut, ends[:-1][ends[:-1] < len(low)])
+    new = (low[1:] != low[:-1]) | (inside[1:] != inside[:-1])
+    new[ends[:-1][ends[:-1] < len(low)] - 1] = True
+    cut = np.flatnonzero(new) + 1
     first, last = np.concatenate(([0], cut)), np.concatenate((cut, [len(low)]))
     keep = inside[first]
     first, last = first[keep], last[keep]
@@ -131,6 +132,15 @@ def _long(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _split(number: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value of ``number`` with the places that hold it, in order."""
+    number = number.astype(np.uint16 if len(number) and number.max() < 1 << 16 else np.int64)
+    order = np.argsort(number, kind="stable")
+    cuts = np.flatnonzero(np.diff(number[order])) + 1
+    for at in np.split(order, cuts) if len(order) else []:
+        yield int(number[at[0]]), at
+
+
 REQUEST = "bucket int, docs binary, digits binary, texts binary, settled boolean"
 
 
@@ -143,19 +153,16 @@ def _request(buckets: int, length: int):
     """
 
     def rows(docs, digit, text):
-        order = np.lexsort((docs, text, digit))
-        docs, digit, text = docs[order], digit[order], text[order]
-        new = np.r_[True, (digit[1:] != digit[:-1]) | (text[1:] != text[:-1])]
-        lead = docs[np.flatnonzero(new)][np.cumsum(new) - 1]
-        again = np.r_[False, ~new[1:] & (docs[1:] == docs[:-1])]
-        for settled, keep in ((False, (docs == lead) & ~again), (True, (docs != lead) & ~again)):
+        both = _mix(digit) ^ text
+        order = np.argsort(both)
+        both = both[order]
+        starts = np.flatnonzero(np.r_[True, both[1:] != both[:-1]])
+        lead = np.empty_like(docs)
+        lead[order] = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff(np.r_[starts, len(docs)]))
+        for settled, keep in ((False, docs == lead), (True, docs != lead)):
             d, g, t = docs[keep], digit[keep], text[keep]
-            bucket = ((t if settled else g) % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((d, bucket))
-            d, g, t, bucket = d[order], _short(g[order]), _short(t[order]), bucket[order]
-            starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else []
-            for a, b in zip(starts, [*starts[1:], len(bucket)]):
-                yield {"bucket": int(bucket[a]), "docs": d[a:b].tobytes(), "digits": b"" if settled else g[a:b].tobytes(), "texts": t[a:b].tobytes(), "settled": settled}
+            for b, at in _split((t if settled else g) % np.uint64(buckets)):
+                yield {"bucket": b, "docs": d[at].tobytes(), "digits": b"" if settled else _short(g[at]).tobytes(), "texts": _short(t[at]).tobytes(), "settled": settled}
 
     def run(batches):
         schema = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("digits", pa.binary()), ("texts", pa.binary()), ("settled", pa.bool_())])
@@ -178,47 +185,76 @@ def _request(buckets: int, length: int):
     return run
 
 
-ANSWER = "key long, covered binary, open binary"
+ANSWER = "part int, kind int, docs binary, found binary"
+COVERED, OPEN, WINDOWS = range(3)
+
+
+def _answers(parts: int, *found: tuple[int, np.ndarray, np.ndarray]) -> pa.Table:
+    """What was found, as one row for each part of the documents: a kind, documents and a value for each."""
+    out = []
+    for kind, docs, values in found:
+        for part, at in _split(_mix(docs.astype(np.uint64)) % np.uint64(parts)):
+            out.append({"part": part, "kind": kind, "docs": docs[at].tobytes(), "found": values[at].tobytes()})
+    return pa.Table.from_pylist(out, pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("docs", pa.binary()), ("found", pa.binary())]))
 
 
-def _by_doc(docs: np.ndarray, *flagged: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-    """One row per document: for each (mask, values) the values under the mask, as bytes."""
-    any_ = np.logical_or.reduce([m for m, _ in flagged])
-    order = np.flatnonzero(any_)
-    order = order[np.argsort(docs[order], kind="stable")]
-    d = docs[order]
-    starts = np.flatnonzero(np.r_[True, d[1:] != d[:-1]]) if len(d) else np.zeros(0, int)
-    columns = [pa.array(d[starts], pa.int64())]
-    for mask, values in flagged:
-        m, v = mask[order], values[order]
-        columns.append(pa.array([v[a:b][m[a:b]].tobytes() for a, b in zip(starts, [*starts[1:], len(d)])], pa.binary()))
-    return columns
+def _gather(kinds: tuple[int, ...]):
+    """One row per document of a part, with all that was found for it, by kind."""
 
+    def run(table: pa.Table) -> pa.Table:
+        rows, by_doc = table.to_pylist(), {}
+        for place, kind in enumerate(kinds):
+            own = [r for r in rows if r["kind"] == kind]
+            docs = np.frombuffer(b"".join(r["docs"] for r in own), "<i8")
+            found = np.frombuffer(b"".join(r["found"] for r in own), "<u8")
+            order = np.argsort(docs, kind="stable")
+            cuts = np.flatnonzero(np.diff(docs[order])) + 1
+            for at in np.split(order, cuts) if len(order) else []:
+                by_doc.setdefault(int(docs[at[0]]), [None] * len(kinds))[place] = found[at].tobytes()
+        columns = [pa.array(by_doc, pa.int64()), *(pa.array([v[n] for v in by_doc.values()], pa.binary()) for n in range(len(kinds)))]
+        return pa.Table.from_arrays(columns, names=["key", *(f"found{k}" for k in kinds)])
+
+    return run
 
-def _match(table: pa.Table) -> pa.Table:
+
+def _match(parts: int):
     """Settle the runs of one bucket: covered by an earlier document, or open where texts with one digit differ."""
-    rows = table.select(["docs", "digits", "texts", "settled"]).to_pylist()
-    done, todo = [r for r in rows if r["settled"]], [r for r in rows if not r["settled"]]
-    docs = np.frombuffer(b"".join(r["docs"] for r in todo), "<i8")
-    digit, text = (_long(b"".join(r[c] for r in todo)) for c in ("digits", "texts"))
-    order = np.lexsort((docs, text, digit))
-    docs, digit, text = docs[order], digit[order], text[order]
-    if len(docs):
-        new_digit = np.r_[True, digit[1:] != digit[:-1]]
-        new_text = new_digit | np.r_[True, text[1:] != text[:-1]]
-        group, starts = np.cumsum(new_digit) - 1, np.flatnonzero(new_digit)
-        covered = docs > docs[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]
-        shared = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
-        opened = ((np.add.reduceat(new_text, starts, dtype=int) > 1) & shared)[group] & ~covered
-    else:
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.select(["docs", "digits", "texts", "settled"]).to_pylist()
+        done, todo = [r for r in rows if r["settled"]], [r for r in rows if not r["settled"]]
+        docs = np.frombuffer(b"".join(r["docs"] for r in todo), "<i8")
+        digit, text = (_long(b"".join(r[c] for r in todo)) for c in ("digits", "texts"))
+        order = np.argsort(digit)
+        same = np.diff(digit[order]) == 0
+        order = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
+        order = order[np.lexsort((docs[order], text[order], digit[order]))]
+        docs, digit, text = docs[order], digit[order], text[order]
         covered = opened = np.zeros(0, bool)
-    docs = np.concatenate([docs, np.frombuffer(b"".join(r["docs"] for r in done), "<i8")])
-    text = np.concatenate([text, _long(b"".join(r["texts"] for r in done))])
-    covered = np.concatenate([covered, np.ones(len(docs) - len(covered), bool)])
-    opened = np.concatenate([opened, np.zeros(len(docs) - len(opened), bool)])
-    sent = text << np.uint64(16)
-    values = _short(sent)
-    return pa.Table.from_arrays(_by_doc(docs, (covered, values), (opened, values)), names=["key", "covered", "open"])
+        if len(docs):
+            new_digit = np.r_[True, digit[1:] != digit[:-1]]
+            new_text = new_digit | np.r_[True, text[1:] != text[:-1]]
+            group, starts = np.cumsum(new_digit) - 1, np.flatnonzero(new_digit)
+            covered = docs > docs[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]
+            shared = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
+            opened = ((np.add.reduceat(new_text, starts, dtype=int) > 1) & shared)[group] & ~covered
+        settled = np.frombuffer(b"".join(r["docs"] for r in done), "<i8"), _long(b"".join(r["texts"] for r in done))
+        return _answers(parts, (COVERED, docs[covered], text[covered]), (COVERED, *settled), (OPEN, docs[opened], text[opened]))
+
+    return run
+
+
+def _tagged(lists: list[bytes | None]) -> np.ndarray:
+    """The 48-bit hashes listed for each text of a batch, with the text's number above them, sorted."""
+    parts = [np.frombuffer(x or b"", "<u8") | np.uint64(i << 48) for i, x in enumerate(lists)]
+    return np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
+
+
+def _listed(i: np.ndarray, text: np.ndarray, tagged: np.ndarray) -> np.ndarray:
+    """Places of the runs whose text is listed for their document."""
+    tag = text >> np.uint64(16) | i.astype(np.uint64) << np.uint64(48)
+    at = np.searchsorted(tagged, tag)
+    return np.flatnonzero(tagged[np.minimum(at, len(tagged) - 1)] == tag) if len(tagged) else at[:0]
 
 
 SUFFIXES = "bucket int, docs binary, starts binary, sizes binary, text binary"
@@ -230,14 +266,12 @@ def _suffixes(buckets: int, length: int):
     def run(batches):
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), blobs(batch.column(1))
-            wanted = [_long(b"".join(x)) for x in batch.column(2).to_pylist()]
+            wanted = _tagged(batch.column(2).to_pylist())
             sent: dict[int, list] = {}
             for i, digit, text, first, last in _runs(texts, length):
-                known = text >> np.uint64(16)
-                for n in np.unique(i):
-                    at = np.flatnonzero(i == n)
-                    for r in at[np.isin(known[at], wanted[n])]:
-                        sent.setdefault(int(digit[r] % np.uint64(buckets)), []).append((ids[n], first[r], texts[n][first[r] : last[r] + length - 1]))
+                at = _listed(i, text, wanted)
+                for b, n, start, stop in zip((digit[at] % np.uint64(buckets)).tolist(), i[at].tolist(), first[at].tolist(), last[at].tolist()):
+                    sent.setdefault(b, []).append((ids[n], start, texts[n][start : stop + length - 1]))
             out = [
                 {"bucket": b, "docs": np.array([r[0] for r in rows], "<i8").tobytes(), "starts": np.array([r[1] for r in rows], "<i8").tobytes(), "sizes": np.array([len(r[2]) for r in rows], "<i4").tobytes(), "text": b"".join(r[2] for r in rows)}
                 for b, rows in sent.items()
@@ -272,10 +306,7 @@ def repeated_suffixes(text: bytes, at: np.ndarray, docs: np.ndarray, length: int
     return found
 
 
-WINDOWS = "key long, windows binary"
-
-
-def _order(length: int):
+def _order(length: int, parts: int):
     """Order the suffixes of one bucket and return the repeated windows of each document."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -285,7 +316,7 @@ def _order(length: int):
         run_of = np.repeat(np.arange(len(n)), n)
         within = np.arange(len(run_of)) - np.repeat(np.cumsum(n) - n, n)
         found = repeated_suffixes(text, (np.cumsum(sizes) - sizes)[run_of] + within, docs[run_of], length)
-        return pa.Table.from_arrays(_by_doc(docs[run_of], (found, starts[run_of] + within)), names=["key", "windows"])
+        return _answers(parts, (WINDOWS, docs[run_of][found], (starts[run_of] + within)[found]))
 
     return run
 
@@ -297,22 +328,20 @@ def _cut(length: int):
     def run(batches):
         for batch in batches:
             texts = blobs(batch.column(1))
-            covered = [_long(b"".join(x or [])) for x in batch.column(2).to_pylist()]
-            marks = {}
+            covered, marks = batch.column(2).to_pylist(), {}
             for n, windows in enumerate(batch.column(3).to_pylist()):
-                if len(covered[n]) or windows:
+                if covered[n] or windows:
                     marks[n] = np.zeros(len(texts[n]) + 1, np.int32)
-                    at = np.frombuffer(b"".join(windows or []), "<i8")
+                    at = np.frombuffer(windows or b"", "<i8")
                     np.add.at(marks[n], at, 1)
                     np.add.at(marks[n], at + length, -1)
-            hit = [n for n in marks if len(covered[n])]
-            for i, _, text, first, last in _runs([texts[n] for n in hit], length):
-                known = text >> np.uint64(16)
-                for j in np.unique(i):
-                    at = np.flatnonzero(i == j)
-                    at = at[np.isin(known[at], covered[hit[j]])]
-                    np.add.at(marks[hit[j]], first[at], 1)
-                    np.add.at(marks[hit[j]], last[at] + length - 1, -1)
+            listed = _tagged(covered)
+            for i, _, text, first, last in _runs([t if c else b"" for t, c in zip(texts, covered)], length):
+                at = _listed(i, text, listed)
+                for at in np.split(at, np.flatnonzero(np.diff(i[at])) + 1) if len(at) else []:
+                    mark = marks[int(i[at[0]])]
+                    np.add.at(mark, first[at], 1)
+                    np.add.at(mark, last[at] + length - 1, -1)
             out = []
             for n, text in enumerate(texts):
                 spans = []
@@ -342,12 +371,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     buckets = byte_buckets(docs, text_col, bucket_bytes)
     texts = docs.select(order_key(id_col).alias("key"), F.col(text_col).alias("text"))
     runs = texts.where(F.octet_length("text") >= length).mapInArrow(_request(buckets, length), REQUEST)
-    answers = runs.groupBy("bucket").applyInArrow(_match, ANSWER)
-    answers = answers.groupBy("key").agg(F.collect_list("covered").alias("covered"), F.collect_list(F.when(F.length("open") > 0, F.col("open"))).alias("open"))
+    answers = runs.groupBy("bucket").applyInArrow(_match(buckets), ANSWER)
+    answers = answers.groupBy("part").applyInArrow(_gather((COVERED, OPEN)), "key long, found0 binary, found1 binary")
     joined = texts.join(answers, "key", "left")
-    opened = joined.where(F.size("open") > 0).select("key", "text", "open")
-    windows = opened.mapInArrow(_suffixes(buckets, length), SUFFIXES).groupBy("bucket").applyInArrow(_order(length), WINDOWS)
-    windows = windows.groupBy("key").agg(F.collect_list("windows").alias("windows"))
-    parts = joined.select("key", "text", "covered").join(windows, "key", "left")
+    opened = joined.where(F.col("found1").isNotNull()).select("key", "text", "found1")
+    windows = opened.mapInArrow(_suffixes(buckets, length), SUFFIXES).groupBy("bucket").applyInArrow(_order(length, buckets), ANSWER)
+    windows = windows.groupBy("part").applyInArrow(_gather((WINDOWS,)), "key long, found2 binary")
+    parts = joined.select("key", "text", "found0").join(windows, "key", "left")
     cut = parts.mapInArrow(_cut(length), "key long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
     return cut.select(F.when(F.col("key") != F.lit(2**63 - 1), F.col("key")).alias(id_col), "n_bytes", "kept", "removed")

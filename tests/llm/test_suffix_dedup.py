@@ -42,7 +42,7 @@ def test_matches_brute_force(spark):
 def test_long_text_is_cut_into_segments(spark):
     rng = random.Random(2)
     long = "".join(rng.choice("abcdefgh ") for _ in range(600_000))
-    at = (1 << 18) - 30
+    at = (1 << 17) - 30
     rows = [(1, long), (2, "zz" + long[at : at + 80] + "yy"), (3, long[at - 500 : at + 500] + "tail")]
     assert result(spark, rows) == [(1, 600_000, long.encode(), 0), (2, 84, b"zzyy", 1), (3, 1004, b"tail", 1)]
 
