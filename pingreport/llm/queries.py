@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingreport.llm.decontaminate import benchmark_overlap, contaminated
+from pingreport.llm.licenses import find_licenses
+from pingreport.llm.neighbours import nearest_neighbours
 from pingreport.llm.packing import pack_documents
+from pingreport.llm.quality import score_quality
 from pingreport.llm.secrets import RANDOM, find_secrets
 from pingreport.llm.suffix_dedup import drop_repeated_passages
 from pingreport.llm.token_counts import count_tokens
 from pingreport.session import work_dir
 
 CONTEXT_TOKENS = 4096
+LEAST_QUALITY = 0.3
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +85,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learned from four fifths of the labels; the other documents are held out."""
+    labels = table(spark, data_dir, "labels").where(f"not ({HELD_OUT})")
+    scores = score_quality(table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document: how many, of which licenses, and where."""
+    found = find_licenses(table(spark, data_dir, "documents"))
+    written = F.transform("notices", lambda n: F.concat_ws(":", n.license, n.start, n.end))
+    return found.select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.array_join(written, ",").alias("spans"),
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of each fiftieth vector."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
