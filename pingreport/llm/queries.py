@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingreport.llm.decontaminate import benchmark_overlap, contaminated
+from pingreport.llm.jaccard_join import link_similar
 from pingreport.llm.licenses import find_licenses
 from pingreport.llm.neighbours import nearest_neighbours
 from pingreport.llm.packing import pack_documents
@@ -94,6 +95,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to: three quarters of two texts' five-word shingles agree."""
+    return link_similar(table(spark, data_dir, "documents"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in each document: how many, of which licenses, and where."""
     found = find_licenses(table(spark, data_dir, "documents"))
