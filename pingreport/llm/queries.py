@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pingreport.llm.decontaminate import benchmark_overlap, contaminated
 from pingreport.llm.jaccard_join import link_similar
 from pingreport.llm.licenses import find_licenses
+from pingreport.llm.line_dedup import drop_repeated_lines
 from pingreport.llm.neighbours import nearest_neighbours
 from pingreport.llm.packing import pack_documents
 from pingreport.llm.quality import score_quality
@@ -49,6 +50,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once runs of lines held by earlier documents are deleted, and which lines went."""
+    out = drop_repeated_lines(table(spark, data_dir, "documents"))
+    return out.select(
+        "doc.doc_id",
+        "n_lines",
+        F.aggregate("removed", F.lit(0), lambda n, run: n + run.end - run.start).alias("n_removed"),
+        F.array_join(F.transform("removed", lambda run: F.concat_ws(":", run.start, run.end)), ",").alias("runs"),
+        F.col("kept").alias("text"),
+    )
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document: how many of each known shape, and where all of them stand."""
     found = find_secrets(table(spark, data_dir, "documents"))
@@ -88,10 +101,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "labels").where(f"not ({HELD_OUT})")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document, learned from four fifths of the labels; the other documents are held out."""
-    labels = table(spark, data_dir, "labels").where(f"not ({HELD_OUT})")
-    scores = score_quality(table(spark, data_dir, "documents"), labels)
+    scores = score_quality(table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
