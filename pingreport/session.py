@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch: list[list[str]] = []
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -42,7 +48,56 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/pingreport/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/pingreport/{name}-{uuid.uuid4().hex[:12]}"
+    if _scratch:
+        _scratch[-1].append(path)
+    return path
+
+
+@contextmanager
+def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query in the block once it ends. For queries whose results are written."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders that are made inside once the block ends.
+
+    What is computed from them must be written by then, to a folder made outside.
+    """
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for path in _scratch.pop():
+            _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, p = hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
+class Handover:
+    """Tables that follow each other: each is written to a work folder, and deleted once the next one is."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.path = spark, None
+
+    def write(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        path = work_dir(self.spark, name)
+        with scratch(self.spark), tidy_shuffles(self.spark):
+            make().write.parquet(path)
+        if self.path:
+            _delete(self.spark, self.path)
+        self.path = path
+        return self.spark.read.parquet(path)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
