@@ -11,6 +11,9 @@ JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
 
 PING_FIELDS = "struct<dt:string,sim:string,lonlat:string>"
 
+# Follows the message in the array it is parsed in. Text that closes the array early leaves it out.
+END = "\u0001end"
+
 # White space Jackson skips around a JSON value.
 JSON_SPACE = " \t\r\n"
 
@@ -22,18 +25,18 @@ def _whole_object(value: Column) -> Column:
 
 
 def decode_array(value: Column) -> Column:
-    """The message parsed as ``array<struct<dt, sim, lonlat>>`` after wrapping it in ``[ ... ]``.
+    """The message parsed as ``array<struct<dt, sim, lonlat>>``, followed by an element that marks the end.
 
-    The wrapping makes trailing text after the object, a second object or a
-    top-level array show up as an array of other than one element, instead of
-    being ignored by the parser.
+    Trailing text after the object, a second object or a top-level array show up
+    as other than these two elements, instead of being ignored by the parser.
     """
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{PING_FIELDS}>", JSON_OPTIONS)
+    end = ',{"sim":"\\u0001end"}]'
+    return F.from_json(F.concat(F.lit("["), value, F.lit(end)), f"array<{PING_FIELDS}>", JSON_OPTIONS)
 
 
 def decoded_ok(value: Column, decoded: Column) -> Column:
     """True when ``value`` is exactly one JSON object, given its ``decode_array``."""
-    ok = value.isNotNull() & (F.size(decoded) == 1) & F.get(decoded, 0).isNotNull() & _whole_object(value)
+    ok = value.isNotNull() & (F.size(decoded) == 2) & F.get(decoded, 0).isNotNull() & (F.get(decoded, 1)["sim"] == END) & _whole_object(value)
     return F.coalesce(ok, F.lit(False))
 
 

@@ -16,19 +16,19 @@ from pingreport.config import EPOCH_MILLIS, LENIENT, STRICT
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Lenient layout: optional leading white space, then Y-M-D h:m:s as runs of
-# ASCII digits; anything after the seconds is ignored. A run is at most nine
-# digits, so every field fits an INT; longer runs do not match.
-_LENIENT_PATTERN = r"^\s*([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9}) ([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9})"
-_STRICT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_EPOCH_PATTERN = r"^-?[0-9]{1,18}$"
+# ASCII digits; anything after the seconds is ignored.
+_LENIENT_PATTERN = r"^\s*([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+_STRICT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_EPOCH_PATTERN = r"^-?[0-9]{1,18}\z"
+_MILLIS_PATTERN = r"^-?[0-9]+\z"
 
 # Representable range of TIMESTAMP, in milliseconds: 0001-01-01 to 9999-12-31 23:59:59.999.
 _MIN_MILLIS = -62_135_596_800_000
 _MAX_MILLIS = 253_402_300_799_999
 
 
-def _field(dt: Column, i: int) -> Column:
-    return F.regexp_extract(dt, _LENIENT_PATTERN, i).try_cast("int")
+def _field(dt: Column, i: int, kind: str = "int") -> Column:
+    return F.regexp_extract(dt, _LENIENT_PATTERN, i).try_cast(kind)
 
 
 def lenient_ts(dt: Column) -> Column:
@@ -39,9 +39,11 @@ def lenient_ts(dt: Column) -> Column:
     ``2018-02-30 10:11:22`` reads as ``2018-03-02 10:11:22``. A result out of
     the timestamp range is null.
     """
-    y, mo, d, h, mi, s = (_field(dt, i) for i in range(1, 7))
+    y, mo, d, h = (_field(dt, i) for i in range(1, 5))
+    # Minutes and seconds that reach into the last representable year don't fit an INT.
+    seconds = _field(dt, 5, "decimal(12,0)") * 60 + _field(dt, 6, "decimal(12,0)")
     year_start = F.make_timestamp(y, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    offset = F.make_interval(F.lit(0), mo - 1, F.lit(0), d - 1, h, mi, s.cast("decimal(18,6)"))
+    offset = F.make_interval(F.lit(0), mo - 1, F.lit(0), d - 1, h, F.lit(0), seconds.try_cast("decimal(18,6)"))
     return F.try_add(year_start, offset)
 
 
@@ -52,14 +54,19 @@ def strict_ts(dt: Column) -> Column:
 
 
 def millis_text_ts(text: Column) -> Column:
-    """Text of an optional '-' and 1 to 18 digits read as epoch milliseconds, or null."""
-    ms = F.when(text.rlike(_EPOCH_PATTERN), text).try_cast("bigint")
+    """Text of an optional '-' and digits read as epoch milliseconds, or null."""
+    ms = F.when(text.rlike(_MILLIS_PATTERN), text).try_cast("bigint")
     return F.timestamp_millis(F.when(ms.between(_MIN_MILLIS, _MAX_MILLIS), ms))
 
 
+def within_range(ts: Column) -> Column:
+    """``ts`` if it lies in the years 1 to 9999, else null: the range of every time format."""
+    return F.when((ts >= F.timestamp_millis(F.lit(_MIN_MILLIS))) & (ts < F.timestamp_millis(F.lit(_MAX_MILLIS + 1))), ts)
+
+
 def epoch_millis_ts(dt: Column) -> Column:
-    """``dt`` read as epoch milliseconds, keeping the milliseconds, or null."""
-    return millis_text_ts(dt)
+    """``dt`` of at most 18 digits read as epoch milliseconds, keeping the milliseconds, or null."""
+    return millis_text_ts(F.when(dt.rlike(_EPOCH_PATTERN), dt))
 
 
 def parse_time(dt: Column, time_format: str = LENIENT) -> Column:

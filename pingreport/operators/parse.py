@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pingreport.config import DEFAULT, ReportConfig
 from pingreport.functions.messages import decode_array, decoded_ok
-from pingreport.functions.timestamps import parse_time
+from pingreport.functions.timestamps import parse_time, within_range
 
 BAD_JSON = "bad_json"
 MISSING_TIME = "missing_time"
@@ -44,9 +44,10 @@ def parse_pings(messages: DataFrame, cfg: ReportConfig = DEFAULT, value_col: str
 
     ``reason`` is null for a countable ping. Each step is its own projection,
     so the JSON text is parsed once and the time text read once per row. The
-    result passes through a one-row generator, which keeps later filters on
+    parsed columns pass through a one-row generator, which keeps later filters on
     ``reason`` above the parse: pushed below it, a filter would inline the
-    whole parse, several times over, into its condition.
+    whole parse, several times over, into its condition. Columns of the message
+    itself stay outside: those not needed aren't read, and filters on them come before the parse.
     """
     kept = messages.columns
     value = F.col(value_col)
@@ -59,11 +60,10 @@ def parse_pings(messages: DataFrame, cfg: ReportConfig = DEFAULT, value_col: str
         "_json_ok",
         *[F.when(F.col("_json_ok"), F.col("_first")[f]).alias(f) for f in ("dt", "sim", "lonlat")],
     )
-    timed = fields.withColumn("ts", parse_time(F.col("dt"), cfg.time_format))
+    timed = fields.withColumn("ts", parse_time(F.col("dt"), cfg.time_format)).withColumn("ts", within_range(F.col("ts")))
     reason = reject_reason(F.col("_json_ok"), F.col("dt"), F.col("ts"), F.col("sim"), F.col("lonlat"))
-    out = [*kept, "dt", "sim", "lonlat", "ts"]
-    result = timed.select(*out, reason.alias("reason"))
-    return result.select(F.inline(F.array(F.struct(*result.columns))))
+    parsed = F.struct("dt", "sim", "lonlat", "ts", reason.alias("reason"))
+    return timed.select(*kept, F.inline(F.array(parsed)))
 
 
 def valid_pings(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +14,10 @@ from pingreport.sources.tables import read_archive, read_messages
 PING_COLUMNS = ["seq", "partition", "offset", "ts", "sim", "lonlat"]
 
 
-def balance_splits(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer splits than cores.
-
-    Parsing is the costly step per row. A large input already has far more
-    splits than the cluster has cores and is left as it is; a small file
-    stored as one row group would otherwise be parsed by a single task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def parsed_messages(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Every topic record with ``dt, sim, lonlat, ts, reason`` added."""
     use_utc(spark)
-    return parse_pings(balance_splits(read_messages(spark, data_dir)), cfg)
+    return parse_pings(read_messages(spark, data_dir), cfg)
 
 
 def valid_messages(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -40,19 +26,12 @@ def valid_messages(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAU
     return p.select(*PING_COLUMNS, "broker_ts")
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` kept once computed, in memory and spilling to disk.
+def valid_messages_once(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """``valid_messages`` written to the shared folder, for jobs that read the pings more than once.
 
-    Classification reads the valid pings twice, for per-bucket maxima and for
-    the rows themselves; keeping them keeps the parse to one pass. A block lost
-    with an executor is recomputed from its own input split.
+    The parse runs once, nothing stays in executor memory, and a lost executor loses none of it.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def valid_messages_once(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """``valid_messages`` materialized, for jobs that read the pings more than once."""
-    return materialized(valid_messages(spark, data_dir, cfg))
+    return write_table(spark, valid_messages(spark, data_dir, cfg), "pings")
 
 
 def classified_messages(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -1,13 +1,15 @@
 """Parsing messages: JSON decoding, the three time formats and the reject reasons."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from pingreport.config import ReportConfig
+from pingreport.functions.lines import parse_late_line
 from pingreport.functions.timestamps import epoch_millis_ts, lenient_ts, strict_ts
 from pingreport.operators.parse import parse_pings
+from pingreport.plans.reports import ping_report
 
 from helpers import messages_df
 
@@ -24,6 +26,10 @@ LENIENT_CASES = [
     ("2018-00-00 00:00:00", datetime(2017, 11, 30, 0, 0, 0)),
     ("1970-01-01 00:00:00", datetime(1970, 1, 1)),
     ("1969-12-31 23:59:59", datetime(1969, 12, 31, 23, 59, 59)),
+    ("2018-01-01 10:11:00000000022", datetime(2018, 1, 1, 10, 11, 22)),
+    ("2018-01-01 10:11:1234567890", datetime(2018, 1, 1, 10, 11) + timedelta(seconds=1234567890)),
+    ("2018-01-0000000001 10:11:22", datetime(2018, 1, 1, 10, 11, 22)),
+    ("2018-01-01 00:3000000000:00", datetime(2018, 1, 1) + timedelta(minutes=3000000000)),
     ("2018-01-01T10:11:22", None),
     ("2018-01-01", None),
     ("", None),
@@ -129,3 +135,23 @@ def test_parse_plan_has_no_python_and_one_json_parse(spark):
 def test_no_row_dropped(spark, fmt):
     df = messages_df(spark, [c[0] for c in MESSAGE_CASES])
     assert parse_pings(df, ReportConfig(time_format=fmt)).count() == len(MESSAGE_CASES)
+
+
+@pytest.mark.parametrize("text", ['{"dt": "2018-01-01 10:11:22", "sim": "1", "lonlat": "2"}%s' % rest for rest in ("] junk }", '] [{"x":1}', ', {"x":1}', " {}")])
+def test_text_after_the_object_is_rejected(spark, text):
+    assert [r.reason for r in parse_pings(spark.createDataFrame([(text,)], "value string")).collect()] == ["bad_json"]
+
+
+def test_epoch_text_allows_nothing_else_and_late_lines_any_digits(spark):
+    assert _eval(spark, epoch_millis_ts, [("1000\n",), ("0000000000000000001000",), ("1000",)]) == [None, None, datetime(1970, 1, 1, 0, 0, 1)]
+    assert _eval(spark, lambda v: parse_late_line(F.concat(v, F.lit("\ta\tb")))["ts"], [("0000000000000000001000",)]) == [datetime(1970, 1, 1, 0, 0, 1)]
+
+
+def test_times_past_the_last_year_are_unreadable(spark):
+    text = '{"dt": "9999-13-01 00:00:00", "sim": "1", "lonlat": "2"}'
+    assert [r.reason for r in parse_pings(spark.createDataFrame([(text,)], "value string")).collect()] == ["bad_time"]
+
+
+def test_report_reads_only_the_message_text(spark, small_dir):
+    plan = ping_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:string>" in plan
