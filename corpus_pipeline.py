@@ -11,24 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingreport.llm.common import stored
 from pingreport.llm.decontaminate import benchmark_overlap, contaminated
 from pingreport.llm.jaccard_join import link_similar
 from pingreport.llm.line_dedup import drop_repeated_lines
 from pingreport.llm.packing import pack_documents
 from pingreport.llm.quality import score_quality
 from pingreport.llm.queries import LEAST_QUALITY, table, tokenizer_file, training_labels
-from pingreport.session import work_dir
+from pingreport.session import Handover
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """The rows as ``doc``, each with a lasting number ``row``."""
-    path = work_dir(docs.sparkSession, "numbered")
-    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
 
 
 def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
-    return numbered.join(rejected.select("row"), "row", "left_anti").select("doc.*")
+    return numbered.join(stored(rejected.select("row"), "rejected"), "row", "left_anti").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,9 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn, from the stored documents to packed sequences."""
-    docs = table(spark, sf_dir, "documents")
+    docs, kept = table(spark, sf_dir, "documents"), Handover(spark)
     for name, stage in STAGES:
-        path = work_dir(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = kept.write(name, lambda: stage(spark, docs, sf_dir))
     return docs

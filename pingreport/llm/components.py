@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingreport.session import work_dir
+from pingreport.llm.common import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,12 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     Each pass is written to the shared folder, so it is not computed again.
     Nodes that only link to themselves are left out.
     """
-    spark = links.sparkSession
     now, before = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None
     while True:
-        path = work_dir(spark, "components")
-        now.distinct().write.parquet(path)
-        now = spark.read.parquet(path)
+        now = stored(now.distinct(), "components")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingreport.llm.common import blobs
+from pingreport.llm.common import blobs, slices
 
 # Words are runs of digits, ASCII letters in lower case and all non-ASCII characters; every other byte becomes a space.
 NORMAL = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -48,7 +48,7 @@ def _scan(items: list[tuple[int, bytes]], window: int, last: bool):
         for words, value in item_windows(items, window).items():
             automaton.add_word(words.decode("latin-1"), value)
         automaton.make_automaton()
-        for batch in batches:
+        for batch in slices(batches):
             rows, all_found, all_items = [], [], []
             for key, text, found, seen in zip(batch.column(0).to_pylist(), blobs(batch.column(1)), *(batch.column(c).to_pylist() for c in (2, 3))):
                 normal = text.translate(NORMAL)

@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingreport.llm.common import blobs, order_key
+from pingreport.llm.common import blobs, order_key, slices, stored
 from pingreport.llm.components import components
-from pingreport.session import work_dir
 
 WORDS = 5
 THRESHOLD = (3, 4)
@@ -77,7 +76,7 @@ def signature(tokens: np.ndarray) -> tuple[bytes, bytes]:
 
 def _features(batches):
     names = ["id", "n_shingles", "digest", "keys", "sketch"]
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for text in blobs(batch.column(1)):
             tokens = shingles(text)
@@ -225,11 +224,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rightly: each keeps its own sets, but the id is one document in the result's links. A null id counts as
     the largest. Other columns are ignored.
     """
-    spark = docs.sparkSession
     texts = docs.select(order_key(id_col).alias("id"), F.col(text_col).alias("text"))
-    path = work_dir(spark, "shingles")
-    texts.mapInArrow(_features, "id long, n_shingles long, digest binary, keys binary, sketch binary").write.parquet(path)
-    features = spark.read.parquet(path)
+    features = stored(texts.mapInArrow(_features, "id long, n_shingles long, digest binary, keys binary, sketch binary"), "shingles")
     classes = features.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "keys", "sketch")).alias("first")).select("digest", "first.*")
     buckets = 1 + features.count() * BANDS * 48 // bucket_bytes
     routed = classes.select("id", "keys", "sketch").mapInArrow(_route(buckets), "bucket int, ids binary, keys binary, sketches binary")
@@ -241,10 +237,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
     placed = homes.join(blocks, "home").select("id", "home", (F.col("blocks") > 1).alias("split"), F.explode(pairs).alias("pair"))
-    gathered = texts.join(placed, "id").groupBy("home", "pair").applyInArrow(_connect, "a long, b long, split boolean")
-    path = work_dir(spark, "links")
-    gathered.write.parquet(path)
-    links = spark.read.parquet(path)
+    gathered = texts.join(stored(placed, "neighbourhoods"), "id").groupBy("home", "pair").applyInArrow(_connect, "a long, b long, split boolean")
+    links = stored(gathered, "links")
     connected = links.where("not split").select("a", "b").union(components(links.where("split").select("a", "b"))).groupBy("a").agg(F.min("b").alias("component"))
     named = classes.select("digest", F.col("id").alias("a")).join(connected, "a", "left").select("digest", F.coalesce("component", "a").alias("component"))
     out = features.select("id", "n_shingles", "digest").join(named, "digest", "left")

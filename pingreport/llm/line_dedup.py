@@ -18,14 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingreport.llm.common import NO_ID
-from pingreport.session import work_dir
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from pingreport.llm.common import NO_ID, stored
 
 
 def _rank(suffixes: DataFrame, *keys: str) -> DataFrame:
@@ -34,7 +27,7 @@ def _rank(suffixes: DataFrame, *keys: str) -> DataFrame:
     Place breaks ties, so a frequent key fills as many partitions as it needs.
     """
     order = [*keys, "row", "pos"]
-    array = _stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()), "suffixes")
+    array = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()), "suffixes")
     along = Window.partitionBy(F.shiftright("at", 33)).orderBy("at")
     key = F.struct(*keys)
     starts = ~key.eqNullSafe(F.lag(key).over(along))
@@ -75,14 +68,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc
     """
     given = docs.select(F.struct("*").alias("doc"))
     field = lambda name: F.col("doc").getField(name)
-    numbered = _stored(given.select("doc", F.coalesce(field(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.monotonically_increasing_id().alias("row")), "documents")
-    lines = _stored(_lines(numbered.select("id", "row", field(text_col).alias("text")), min_words), "lines")
+    numbered = stored(given.select("doc", F.coalesce(field(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.monotonically_increasing_id().alias("row")), "documents")
+    lines = stored(_lines(numbered.select("id", "row", field(text_col).alias("text")), min_words), "lines")
     ahead = lines.where("ahead is not null").select("id", "row", F.col("pos").alias("start"), F.col("ahead").alias("n"))
     back = lines.where("back is not null").select("id", "row", (F.col("pos") - F.col("back") + 1).alias("start"), F.col("back").alias("n"))
     runs = ahead.union(back).distinct()
     longest = lines.agg(F.max(F.greatest("ahead", "back"))).first()[0] or 0
 
-    ranks, size, found = _stored(_rank(lines.select("row", "pos", "digest"), "digest"), "ranks"), 1, []
+    ranks, size, found = stored(_rank(lines.select("row", "pos", "digest"), "digest"), "ranks"), 1, []
     while size <= longest:
         # Two overlapping prefixes of ``size`` lines tell whether runs of up to twice that are equal.
         due = runs.where(F.col("n").between(size, 2 * size - 1))
@@ -92,18 +85,18 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc
         if 2 * size <= longest:
             further = Window.partitionBy("row").orderBy("pos").rangeBetween(size, size)
             pairs = ranks.withColumn("next", F.first("rank").over(further)).where("next is not null")
-            ranks = _stored(_rank(pairs, "rank", "next"), "ranks")
+            ranks = stored(_rank(pairs, "rank", "next"), "ranks")
         size *= 2
     if not found:
         return numbered.select("doc", field(text_col).alias("kept"), F.greatest(F.lit(0), F.size(F.split(field(text_col), "\n"))).alias("n_lines"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("removed"))
 
-    found = _stored(reduce(DataFrame.union, found), "runs")
+    found = stored(reduce(DataFrame.union, found), "runs")
     firsts = found.groupBy("n", "head", "tail").agg(F.min(F.struct("id", "row", "start")).alias("first")).select("first.row", "first.start", "n")
     later = found.join(firsts, ["row", "start", "n"], "left_anti").groupBy("row", F.col("start").alias("pos")).agg(F.max(F.col("start") + F.col("n")).alias("reach"))
     so_far = Window.partitionBy("row").orderBy("pos")
     covered = lines.select("row", "pos", "line_no").join(later, ["row", "pos"], "left").withColumn("reach", F.max("reach").over(so_far)).where("reach > pos")
     islands = covered.withColumn("island", F.col("pos") - F.row_number().over(so_far)).groupBy("row", "island").agg(F.min("line_no").alias("start"), (F.max("line_no") + 1).alias("end"))
-    removed = islands.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    removed = stored(islands.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")), "removed")
 
     out = numbered.join(removed, "row", "left").select("doc", F.split(field(text_col), "\n").alias("lines"), F.coalesce("removed", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("removed"))
     edge = lambda i, name, otherwise: F.coalesce(F.get("removed", i).getField(name), otherwise)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingreport.session import work_dir
+from pingreport.llm.common import slices, stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PROBE = "It's a test: naïve 字 12,345\n\n\tdone  <|endoftext|> x"
@@ -46,7 +46,7 @@ def _pieces(definition: str, length: int, end_id: int, keep_ids: bool):
     def run(batches):
         encoder = byte_level_encoder(definition)
         names = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-        for batch in batches:
+        for batch in slices(batches):
             out = {n: [] for n in names}
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = [*encoder.encode(text or "", allowed_special="all"), end_id]
@@ -113,7 +113,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
     ``ids`` themselves if ``keep_ids`` is set. A null text counts as empty: one
     piece that holds only ``end_id``. Repeated rows are packed each. Other columns are ignored.
     """
-    spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     from tokenizers import Tokenizer
@@ -121,10 +120,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
     if Tokenizer.from_str(definition).encode(PROBE, add_special_tokens=False).ids != byte_level_encoder(definition).encode(PROBE, allowed_special="all"):
         raise ValueError(f"{tokenizer_file} is not a byte-level BPE with the usual split pattern")
     columns = "id long, piece int, start long, length long, ids_crc32 long"
-    path = work_dir(spark, "pieces")
     made = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(_pieces(definition, length, end_id, keep_ids), columns + ", ids array<int>" * keep_ids)
-    made.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    pieces = spark.read.parquet(path)
+    pieces = stored(made.withColumn("row", F.monotonically_increasing_id()), "pieces")
     tasks = max(1, math.ceil(pieces.count() / pieces_per_task))
     dealt = pieces.drop("ids").repartition(tasks, F.xxhash64("row")).sortWithinPartitions(F.desc("length"), "row")
     placed = dealt.mapInArrow(_pack(length, max_open), f"{columns}, row long, sequence_id long, offset long")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingreport.llm.common import blobs
+from pingreport.llm.common import blobs, slices
 
 GRAMS = 2048
 REPEATS = 64
@@ -41,22 +41,19 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _features(batches):
-    for batch in batches:
-        texts = blobs(batch.column(2))
-        rows = [r.tobytes() for i in range(0, len(texts), BLOCK) for r in features(texts[i : i + BLOCK])]
+    for batch in slices(batches, BLOCK):
+        rows = [r.tobytes() for r in features(blobs(batch.column(2)))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())], names=["id", "label", "features"])
 
 
 def _vote(mean, basis, sample, labels, neighbours, sharpness):
     def run(batches):
-        for batch in batches:
-            texts, scores = blobs(batch.column(1)), []
-            for i in range(0, len(texts), BLOCK):
-                near = _unit((features(texts[i : i + BLOCK]) - mean) @ basis) @ sample.T
-                at = np.argpartition(-near, neighbours - 1, axis=1)[:, :neighbours]
-                weight = np.maximum(0, np.take_along_axis(near, at, 1)).astype(float) ** sharpness + 1e-9
-                scores.append((weight * labels[at]).sum(1) / weight.sum(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.clip(np.concatenate(scores or [[]]), 0, 1), pa.float64())], names=["id", "score"])
+        for batch in slices(batches, BLOCK):
+            near = _unit((features(blobs(batch.column(1))) - mean) @ basis) @ sample.T
+            at = np.argpartition(-near, neighbours - 1, axis=1)[:, :neighbours]
+            weight = np.maximum(0, np.take_along_axis(near, at, 1)).astype(float) ** sharpness + 1e-9
+            score = np.clip((weight * labels[at]).sum(1) / weight.sum(1), 0, 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64())], names=["id", "score"])
 
     return run
 
