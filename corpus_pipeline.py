@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept and the folder of
 the stored tables. Its result is written as Parquet in the shared folder and read
-again, so a lost executor never costs more than one stage. Rows are told apart
-by a number of their own, not by ``doc_id``: null and repeated ids are judged one by one.
+again, so a lost executor never costs more than one stage. Rows are judged one by one,
+not by ``doc_id``, which may be null or repeated.
 """
 
 from __future__ import annotations
@@ -21,21 +21,9 @@ from pingreport.llm.queries import LEAST_QUALITY, table, tokenizer_file, trainin
 from pingreport.session import Handover
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows as ``doc``, each with a lasting number ``row``."""
-    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
-
-
-def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
-    return numbered.join(stored(rejected.select("row"), "rejected"), "row", "left_anti").select("doc.*")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects. Without labels all stay."""
-    numbered = _numbered(docs)
-    texts = numbered.select("row", "doc.doc_id", "doc.text")
-    labels = texts.join(training_labels(spark, sf_dir), "doc_id").select("row", "quality")
-    return _without(numbered, score_quality(texts, labels, id_col="row").where(F.col("score") < LEAST_QUALITY))
+    return score_quality(docs, training_labels(spark, sf_dir), keep_rows=True).where(F.col("score") >= LEAST_QUALITY).select("doc.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,16 +35,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
-    numbered = _numbered(docs)
-    groups = link_similar(numbered.select("row", "doc.text"), id_col="row")
-    return _without(numbered, groups.where("component_id <> row"))
+    numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    copies = Handover(spark).write("copies", lambda: link_similar(numbered.select("row", "doc.text"), id_col="row").where("component_id <> row").select("row"))
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    numbered = _numbered(docs)
-    found = benchmark_overlap(numbered.select("row", "doc.text"), table(spark, sf_dir, "benchmark"), id_col="row")
-    return _without(numbered, found.where(contaminated()))
+    return benchmark_overlap(docs, table(spark, sf_dir, "benchmark"), keep_rows=True).where(~contaminated()).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

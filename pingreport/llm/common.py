@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pingreport.session import tidy_shuffles, work_dir
 
@@ -19,6 +20,18 @@ def order_key(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, keep_rows: bool) -> DataFrame:
+    """Each document's text, after its id or, with ``keep_rows``, after its whole row as ``doc``."""
+    key = F.struct("*").alias("doc") if keep_rows else F.col(id_col).cast("long").alias(id_col)
+    return docs.select(key, F.col(text_col).alias("text"))
+
+
+def with_key(texts: DataFrame, columns: str) -> StructType:
+    """The schema of ``columns`` after the first column of ``texts``."""
+    key = texts.schema[0]
+    return StructType([StructField(key.name, key.dataType), *StructType.fromDDL(columns)])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written to the shared folder.
 

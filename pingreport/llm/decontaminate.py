@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingreport.llm.common import blobs, slices
+from pingreport.llm.common import blobs, keyed_texts, slices, with_key
 
 # Words are runs of digits, ASCII letters in lower case and all non-ASCII characters; every other byte becomes a space.
 NORMAL = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -32,14 +32,14 @@ def item_windows(items: list[tuple[int, bytes]], window: int) -> dict[bytes, tup
     return out
 
 
-STATE = "id long, text string, found array<int>, items array<long>"
-RESULT = "id long, n_words long, n_hit long, items array<long>, spans array<struct<start long, end long>>"
+STATE = "text string, found array<int>, items array<long>"
+RESULT = "n_words long, n_hit long, items array<long>, spans array<struct<start long, end long>>"
 
 
 def _scan(items: list[tuple[int, bytes]], window: int, last: bool):
     """Look for ``items``; add to what earlier blocks of items found and, in the last, sum up."""
     pair = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    schema = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())), ("spans", pa.list_(pair))])
+    schema = pa.schema([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())), ("spans", pa.list_(pair))])
 
     def run(batches):
         import ahocorasick
@@ -50,7 +50,7 @@ def _scan(items: list[tuple[int, bytes]], window: int, last: bool):
         automaton.make_automaton()
         for batch in slices(batches):
             rows, all_found, all_items = [], [], []
-            for key, text, found, seen in zip(batch.column(0).to_pylist(), blobs(batch.column(1)), *(batch.column(c).to_pylist() for c in (2, 3))):
+            for text, found, seen in zip(blobs(batch.column(1)), *(batch.column(c).to_pylist() for c in (2, 3))):
                 normal = text.translate(NORMAL)
                 words = normal.split()
                 line = " %s " % b" ".join(words).decode("latin-1")
@@ -61,12 +61,13 @@ def _scan(items: list[tuple[int, bytes]], window: int, last: bool):
                     found = found + [int(x) for stop, h in zip(stops, hits) for x in (stop - h[1], stop)]
                     seen = sorted({*seen, *(i for h in hits for i in h[2])})
                 if last:
-                    rows.append({"id": key, "n_words": len(words), "items": seen, **_sum_up(normal, len(words), found)})
+                    rows.append({"n_words": len(words), "items": seen, **_sum_up(normal, len(words), found)})
                 all_found.append(found), all_items.append(seen)
+            key = batch.schema.names[0]
             if last:
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *pa.RecordBatch.from_pylist(rows, schema).columns], names=[key, *schema.names])
             else:
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(all_found, pa.list_(pa.int32())), pa.array(all_items, pa.list_(pa.int64()))], names=["id", "text", "found", "items"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(all_found, pa.list_(pa.int32())), pa.array(all_items, pa.list_(pa.int64()))], names=[key, "text", "found", "items"])
 
     return run
 
@@ -85,23 +86,24 @@ def _sum_up(normal: bytes, n_words: int, found: list[int]) -> dict:
     return {"n_hit": int(hit.sum()), "spans": [{"start": int(edges[2 * a]), "end": int(edges[2 * b - 1])} for a, b in zip(stretch[::2], stretch[1::2])]}
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 8 << 20, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 8 << 20, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", keep_rows: bool = False) -> DataFrame:
     """One row per document: ``n_words``, ``n_hit`` words inside a benchmark window, ``items`` found and ``spans``.
 
     ``spans`` are byte offsets in the original UTF-8 text. The automaton holds at
     most about ``block_bytes`` of items; a larger benchmark is taken in blocks that
     follow each other over the same rows. A null text has no words; an item
-    without words or id is never found; repeated rows each give a row. Other columns are ignored.
+    without words or id is never found; repeated rows each give a row. Other columns are ignored,
+    but with ``keep_rows`` each document's whole row, as ``doc``, takes the place of its id.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("binary").alias("text")).dropna()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
-    out = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.array().cast("array<int>").alias("found"), F.array().cast("array<long>").alias("items"))
+    out = keyed_texts(docs, id_col, text_col, keep_rows).select("*", F.array().cast("array<int>").alias("found"), F.array().cast("array<long>").alias("items"))
     for b in range(blocks):
         block = [(r.item, bytes(r.text)) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).toLocalIterator()]
         last = b == blocks - 1
-        out = out.mapInArrow(_scan(block, window, last), RESULT if last else STATE)
-    return out.withColumnRenamed("id", id_col)
+        out = out.mapInArrow(_scan(block, window, last), with_key(out, RESULT if last else STATE))
+    return out
 
 
 def contaminated(share_of: int = 20):

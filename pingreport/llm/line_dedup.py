@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingreport.llm.common import NO_ID, stored
+from pingreport.session import Handover
 
 
 def _rank(suffixes: DataFrame, *keys: str) -> DataFrame:
@@ -57,19 +58,9 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc`` (its row as given), ``kept`` (the text left), ``n_lines`` and ``removed``.
-
-    ``removed`` lists the maximal runs deleted, as ``start`` and ``end`` line numbers from 0, end exclusive.
-    Of equal runs the one in the document with the smallest id stays, the first if it holds several;
-    a null id comes last. Lines are parted by line feeds and compared exactly. Lines without words
-    are passed over, and go if those around them do. Runs are judged on the input, not on what is left.
-    A null text has no lines and stays null. Repeated rows count as documents of their own.
-    """
-    given = docs.select(F.struct("*").alias("doc"))
-    field = lambda name: F.col("doc").getField(name)
-    numbered = stored(given.select("doc", F.coalesce(field(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.monotonically_increasing_id().alias("row")), "documents")
-    lines = stored(_lines(numbered.select("id", "row", field(text_col).alias("text")), min_words), "lines")
+def _removed(docs: DataFrame, min_words: int) -> DataFrame:
+    """The runs to delete from each document that has any, by ``row``."""
+    lines = stored(_lines(docs, min_words), "lines")
     ahead = lines.where("ahead is not null").select("id", "row", F.col("pos").alias("start"), F.col("ahead").alias("n"))
     back = lines.where("back is not null").select("id", "row", (F.col("pos") - F.col("back") + 1).alias("start"), F.col("back").alias("n"))
     runs = ahead.union(back).distinct()
@@ -88,7 +79,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc
             ranks = stored(_rank(pairs, "rank", "next"), "ranks")
         size *= 2
     if not found:
-        return numbered.select("doc", field(text_col).alias("kept"), F.greatest(F.lit(0), F.size(F.split(field(text_col), "\n"))).alias("n_lines"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("removed"))
+        return docs.select("row", F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("removed")).limit(0)
 
     found = stored(reduce(DataFrame.union, found), "runs")
     firsts = found.groupBy("n", "head", "tail").agg(F.min(F.struct("id", "row", "start")).alias("first")).select("first.row", "first.start", "n")
@@ -96,8 +87,22 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc
     so_far = Window.partitionBy("row").orderBy("pos")
     covered = lines.select("row", "pos", "line_no").join(later, ["row", "pos"], "left").withColumn("reach", F.max("reach").over(so_far)).where("reach > pos")
     islands = covered.withColumn("island", F.col("pos") - F.row_number().over(so_far)).groupBy("row", "island").agg(F.min("line_no").alias("start"), (F.max("line_no") + 1).alias("end"))
-    removed = stored(islands.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")), "removed")
+    return islands.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+
 
+def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``doc`` (its row as given), ``kept`` (the text left), ``n_lines`` and ``removed``.
+
+    ``removed`` lists the maximal runs deleted, as ``start`` and ``end`` line numbers from 0, end exclusive.
+    Of equal runs the one in the document with the smallest id stays, the first if it holds several;
+    a null id comes last. Lines are parted by line feeds and compared exactly. Lines without words
+    are passed over, and go if those around them do. Runs are judged on the input, not on what is left.
+    A null text has no lines and stays null. Repeated rows count as documents of their own.
+    """
+    given = docs.select(F.struct("*").alias("doc"))
+    field = lambda name: F.col("doc").getField(name)
+    numbered = stored(given.select("doc", F.coalesce(field(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.monotonically_increasing_id().alias("row")), "documents")
+    removed = Handover(docs.sparkSession).write("removed", lambda: _removed(numbered.select("id", "row", field(text_col).alias("text")), min_words))
     out = numbered.join(removed, "row", "left").select("doc", F.split(field(text_col), "\n").alias("lines"), F.coalesce("removed", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("removed"))
     edge = lambda i, name, otherwise: F.coalesce(F.get("removed", i).getField(name), otherwise)
     gaps = F.transform(

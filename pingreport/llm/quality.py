@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingreport.llm.common import blobs, slices
+from pingreport.llm.common import blobs, keyed_texts, slices, with_key
 
 GRAMS = 2048
 REPEATS = 64
@@ -53,30 +53,32 @@ def _vote(mean, basis, sample, labels, neighbours, sharpness):
             at = np.argpartition(-near, neighbours - 1, axis=1)[:, :neighbours]
             weight = np.maximum(0, np.take_along_axis(near, at, 1)).astype(float) ** sharpness + 1e-9
             score = np.clip((weight * labels[at]).sum(1) / weight.sum(1), 0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64())], names=["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64())], names=[batch.schema.names[0], "score"])
 
     return run
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = 8192, dimensions: int = 64, neighbours: int = 15, sharpness: float = 8, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
+def score_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = 8192, dimensions: int = 64, neighbours: int = 15, sharpness: float = 8, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", keep_rows: bool = False) -> DataFrame:
     """One row per document: the id and ``score``, from 0 to 1, higher where label 1 is likelier.
 
     ``labelled`` holds ids and labels of 0 or 1; others are ignored, and of
     repeated ids the lowest label counts. The model is fitted on at most
     ``sample_rows`` of them, picked by a hash of the id, and only their text and
     label are learned from. Empty and null texts are scored like any other. Without labelled
-    documents every score is 0.5. Repeated rows each give a row. Other columns are ignored.
+    documents every score is 0.5. Repeated rows each give a row. Other columns are ignored,
+    but with ``keep_rows`` each document's whole row, as ``doc``, takes the place of its id.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = labelled.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     chosen = known.groupBy("id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     rows = texts.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(_features, "id long, label int, features binary").limit(sample_rows).collect()
+    scored = keyed_texts(docs, id_col, text_col, keep_rows)
     if not rows:
-        return texts.select(F.col("id").alias(id_col), F.lit(0.5).alias("score"))
+        return scored.select(scored.columns[0], F.lit(0.5).alias("score"))
     rows.sort(key=lambda r: (r.id, r.features))
     x = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), -1)
     mean = x.mean(0)
     x = x - mean
     basis = np.linalg.eigh(x.T @ x)[1][:, -dimensions:]
     vote = _vote(mean, basis, _unit(x @ basis), np.array([r.label for r in rows], float), min(neighbours, len(rows)), sharpness)
-    return texts.mapInArrow(vote, "id long, score double").withColumnRenamed("id", id_col)
+    return scored.mapInArrow(vote, with_key(scored, "score double"))
