@@ -71,14 +71,18 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = 8192,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = labelled.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     chosen = known.groupBy("id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(_features, "id long, label int, features binary").limit(sample_rows).collect()
+    picked = texts.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(_features, "id long, label int, features binary").orderBy("id", "features").limit(sample_rows)
+    # Filled row by row, so that the driver holds the sample's features once.
+    x, labels = np.empty((sample_rows, GRAMS + REPEATS), np.float32), []
+    for row in picked.toLocalIterator():
+        x[len(labels)] = np.frombuffer(row.features, np.float32)
+        labels.append(row.label)
     scored = keyed_texts(docs, id_col, text_col, keep_rows)
-    if not rows:
+    if not labels:
         return scored.select(scored.columns[0], F.lit(0.5).alias("score"))
-    rows.sort(key=lambda r: (r.id, r.features))
-    x = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), -1)
+    x = x[: len(labels)]
     mean = x.mean(0)
-    x = x - mean
+    x -= mean
     basis = np.linalg.eigh(x.T @ x)[1][:, -dimensions:]
-    vote = _vote(mean, basis, _unit(x @ basis), np.array([r.label for r in rows], float), min(neighbours, len(rows)), sharpness)
+    vote = _vote(mean, basis, _unit(x @ basis), np.array(labels, float), min(neighbours, len(labels)), sharpness)
     return scored.mapInArrow(vote, with_key(scored, "score double"))
