@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from pingreport.functions.timestamps import window_start_ms
 
 
+# More partitions than a topic has.
+PARTITION_NUMBERS = 1 << 16
+
+
+def source_position(partition: Column, offset: Column) -> Column:
+    """One number for a record's place in its topic: unique, and rising with the offset within a partition."""
+    return offset * F.lit(PARTITION_NUMBERS) + partition
+
+
 def natural_id(time: Column, sim: Column, lonlat: Column) -> Column:
     """``time`` with its first space as ``_``, then ``-sim-lonlat``; null if any part is."""
     return F.concat(F.regexp_replace(time, "^([^ ]*) ", "$1_"), F.lit("-"), sim, F.lit("-"), lonlat)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingreport.config import DEFAULT, ReportConfig
+from pingreport.config import DEFAULT, WINDOW_START, ReportConfig
 from pingreport.functions.ids import document_id, stable_document_id, window_of_time_text, natural_id, bounded_id
 
 DOC_COLUMNS = ["doc_id", "time", "sim", "lonlat", "count"]
@@ -31,21 +31,21 @@ def reduce_per_id(docs: DataFrame) -> DataFrame:
 
 
 def documents(firings: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Documents written by a set of firings (``time, sim, lonlat, count``), one per id."""
-    docs = firings.select(
-        document_id(F.col("time"), F.col("sim"), F.col("lonlat"), cfg.max_id_bytes).alias("doc_id"),
-        "time", "sim", "lonlat", "count",
-    )
-    return reduce_per_id(docs)
+    """Documents written by a set of firings (``time, sim, lonlat, count``), one per id.
+
+    ``cfg.id_mode`` chooses the id: by latest event time, or by window start.
+    """
+    if cfg.id_mode == WINDOW_START:
+        start = F.col("window_start") if "window_start" in firings.columns else window_of_time_text(F.col("time"), cfg.window_ms)
+        doc_id = stable_document_id(start, F.col("sim"), F.col("lonlat"), cfg.max_id_bytes)
+    else:
+        doc_id = document_id(F.col("time"), F.col("sim"), F.col("lonlat"), cfg.max_id_bytes)
+    return reduce_per_id(firings.select(doc_id.alias("doc_id"), "time", "sim", "lonlat", "count"))
 
 
 def stable_documents(final: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Documents keyed by window start: one per window, never stale."""
-    docs = final.select(
-        stable_document_id(F.col("window_start"), F.col("sim"), F.col("lonlat"), cfg.max_id_bytes).alias("doc_id"),
-        "time", "sim", "lonlat", "count",
-    )
-    return reduce_per_id(docs)
+    return documents(final, cfg.with_(id_mode=WINDOW_START))
 
 
 def upsert(snapshot: DataFrame, writes: DataFrame, written_source: str = "run") -> DataFrame:

@@ -131,14 +131,15 @@ def publish_values(valid: DataFrame, time_format: str = "formatted") -> DataFram
 
 
 def ping_publish_roundtrip(spark: SparkSession, data_dir: str, time_format: str = "formatted") -> DataFrame:
-    """Publish the archive's valid pings as JSON messages to a text folder; return what was written.
+    """Publish the archive's valid pings as JSON messages to a text folder; return them with their source lines.
 
-    The folder holds one JSON object per line, as a topic replay or a file
-    stream source reads it; the returned rows are read back from it.
+    The folder holds one JSON object per line, as a file stream source reads it.
     """
     p = valid_pings(parsed_archive(spark, data_dir))
     out = p.select("file_name", "line_no", publish_values(p, time_format).alias("value"))
-    return write_table(spark, out, "published")
+    published = write_table(spark, out, "published")
+    published.select("value").write.text(work_dir(spark, "published_messages"))
+    return published
 
 
 # SQL (DuckDB) over the same tables stating what the jobs above return; the tests compare them.

@@ -5,23 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingreport.session import use_utc
+from pingreport.session import path_exists, use_utc
 from pingreport.sources.tables import read_messages, read_offset_commits
 
 COMMITTED = "committed"
 LATEST = "latest"
 
 
-def start_offsets(spark: SparkSession, data_dir: str, group_id: str = "con1", topic: str = "simData") -> DataFrame:
+def start_offsets(spark: SparkSession, data_dir: str, group_id: str = "con1", topic: str = "simData", progress: str | None = None) -> DataFrame:
     """Per partition: log end, and where the group resumes (its last commit, else the log end).
 
+    ``progress`` is a folder of later commits, as ``resume_from_commits`` appends them.
+
     Both inputs reduce to one row per partition before they meet, so the join
     is between two tables of the size of the partition list.
     """
     use_utc(spark)
     msgs = read_messages(spark, data_dir)
     ends = msgs.groupBy("partition").agg((F.max("offset") + 1).alias("log_end"))
-    commits = read_offset_commits(spark, data_dir).where(
+    commits = read_offset_commits(spark, data_dir)
+    if progress and path_exists(spark, progress):
+        commits = commits.unionByName(spark.read.parquet(progress), allowMissingColumns=True)
+    commits = commits.where(
         (F.col("group_id") == group_id) & (F.col("topic") == topic)
     )
     last = commits.groupBy("partition").agg(
