@@ -90,10 +90,12 @@ def _removed(docs: DataFrame, min_words: int) -> DataFrame:
     return islands.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc`` (its row as given), ``kept`` (the text left), ``n_lines`` and ``removed``.
 
     ``removed`` lists the maximal runs deleted, as ``start`` and ``end`` line numbers from 0, end exclusive.
+    A run goes if it holds at least ``min_words`` words. Three take single repeated lines such as notices and
+    page footers; a line of one or two words, which often recurs by chance, goes only with its neighbours.
     Of equal runs the one in the document with the smallest id stays, the first if it holds several;
     a null id comes last. Lines are parted by line feeds and compared exactly. Lines without words
     are passed over, and go if those around them do. Runs are judged on the input, not on what is left.

@@ -50,3 +50,14 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     got = sorted(((r.doc.doc_id, r.kept, r.n_lines, len(r.removed)) for r in drop_repeated_lines(df, 5).collect()), key=repr)
     assert got == sorted([(None, "", 1, 1), (3, line, 1, 0), (3, "", 1, 1), (4, None, 0, 0), (5, "", 1, 0)], key=repr)
     assert drop_repeated_lines(df.limit(0)).collect() == []
+
+
+def test_single_repeated_lines_go_by_default(spark):
+    rows = [(i, f"Text number{i} begins here.\nAll rights reserved.\nYes.\nText number{i} ends here.\nRead more about this and other topics below.") for i in range(3)]
+    got = {r.doc.doc_id: r.kept for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], **{i: f"Text number{i} begins here.\nText number{i} ends here." for i in (1, 2)}}
+
+
+def test_short_lines_stay_between_others(spark):
+    rows = [(i, f"Question number{i} was asked.\nYes.\nAnswer number{i} was given.") for i in range(3)]
+    assert {r.doc.doc_id: r.kept for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == dict(rows)
