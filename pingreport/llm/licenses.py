@@ -5,6 +5,9 @@ occur once in both are anchors, the longest run of anchors in the same order
 is kept, and the gaps between them are aligned in the same way. The share of the notice's words
 that found a partner is its coverage.
 
+Related licenses differ in few words: a version, "Affero" or "Lesser", a clause more. Those
+must be the same in the text and in the notice, whatever the coverage.
+
 Two exact tests spare most of the work: a text that lacks too many of a notice's
 words can't cover it, and each place where a notice may start shows as
 a cluster of words at the same distance from their place in the notice.
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from pingreport.llm.license_texts import NOTICES
 
 WORD = re.compile(r"[^\W_]+")
+# Words of clauses that one license has and a related one lacks.
+CLAUSES = {"advertising", "endorse"}
 
 
 def longest_rising(values: list[int]) -> list[int]:
@@ -65,6 +70,21 @@ def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def qualifiers(words: list[str]) -> set[int]:
+    """Places of the words that make a license's name that of a related one, as in GNU Lesser General and CC BY-NC."""
+    out: set[int] = set()
+    for i, w in enumerate(words):
+        if w in ("affero", "lesser", "library") and words[i + 1 : i + 2] == ["general"] or w in ("nc", "nd", "sa") and i and (words[i - 1] == "by" or i - 1 in out):
+            out.add(i)
+    return out
+
+
+def version(words: list[str]) -> set[int]:
+    """Places of the first number, with its parts after points."""
+    start = next((i for i, w in enumerate(words) if w.isdigit()), len(words))
+    return set(range(start, next((i for i in range(start, len(words)) if not words[i].isdigit()), len(words))))
+
+
 class Notice:
     def __init__(self, name: str, text: str, least: float):
         self.name, self.words = name, WORD.findall(text.lower())
@@ -73,10 +93,20 @@ class Notice:
             self.places.setdefault(w, []).append(i)
         self.needed = least * len(self.words)
         self.slack = len(self.words) // 5
+        self.telling = qualifiers(self.words) | version(self.words) | {i for i, w in enumerate(self.words) if w in CLAUSES}
 
     def possible(self, known: set[str]) -> bool:
         return sum(n for w, n in self.counts.items() if w in known) >= self.needed
 
+    def told_apart(self, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether the words that tell this license from related ones are paired, and the text has no others of them."""
+        first, last = pairs[0][0], pairs[-1][0]
+        return self.telling <= {p[1] for p in pairs} and {first + i for i in qualifiers(words[first : last + 1])} <= {p[0] for p in pairs}
+
+    def extends(self, other: Notice) -> bool:
+        """Whether this is the notice of another license that has all words of ``other`` and more."""
+        return self.name != other.name and other.counts < self.counts
+
     def stretches(self, words: list[str]) -> list[tuple[int, int]]:
         """Stretches of the text in which enough of the notice's words stand about where they should."""
         starts = sorted(i - j for i, w in enumerate(words) if w in self.places for j in self.places[w])
@@ -92,23 +122,29 @@ class Notice:
 
 
 def find_notices(text: str, notices: list[Notice], least: float) -> list[tuple[int, int, str, float]]:
-    """Start, end, license and coverage of each notice; of overlapping ones the best covered, then the longest."""
-    found = []
+    """Start, end, license and coverage of each notice; of overlapping ones the best covered, then the longest.
+
+    A license that adds clauses to another's goes before it.
+    """
+    found = set()
     known = set(WORD.findall(text.lower()))
     likely = [n for n in notices if n.possible(known)]
     if likely:
         spots = [(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text)]
         words = [s[0] for s in spots]
-        for notice in likely:
+        for no, notice in enumerate(likely):
             for a, b in notice.stretches(words):
                 pairs = patience(words[a:b], notice.words)
-                if len(pairs) >= notice.needed:
-                    found.append((-len(pairs) / len(notice.words), -len(pairs), spots[a + pairs[0][0]][1], spots[a + pairs[-1][0]][2], notice.name))
-    kept: list[tuple[int, int, str, float]] = []
-    for coverage, _, start, end, name in sorted(set(found)):
-        if all(end <= k[0] or k[1] <= start for k in kept):
-            kept.append((start, end, name, -coverage))
-    return sorted(kept)
+                if len(pairs) >= notice.needed and notice.told_apart(words[a:b], pairs):
+                    found.add((-len(pairs) / len(notice.words), -len(pairs), spots[a + pairs[0][0]][1], spots[a + pairs[-1][0]][2], notice.name, no))
+    kept: list[tuple] = []
+    apart = lambda x, y: x[3] <= y[2] or y[3] <= x[2]
+    ordered = sorted(found)
+    for f in ordered:
+        if all(apart(f, k) for k in kept):
+            fuller = [g for g in ordered if not apart(f, g) and likely[g[5]].extends(likely[f[5]]) and all(apart(g, k) for k in kept)]
+            kept.append(min(fuller, key=lambda g: g[1], default=f))
+    return sorted((start, end, name, -coverage) for coverage, _, start, end, name, _ in kept)
 
 
 def _scan(texts: list[tuple[str, str]], least: float):
@@ -126,7 +162,7 @@ def find_licenses(docs: DataFrame, texts: list[tuple[str, str]] = NOTICES, least
     """One row per document with ``notices``: start and end in code points, license and coverage, by start.
 
     ``texts`` are pairs of a license and one of its notices; ``least`` is the
-    share of a notice's words that must be there, in order. A null text counts as empty and gives
+    share of a notice's words that must be there, in order; those that tell it from related licenses always must. A null text counts as empty and gives
     none; repeated rows each give a row. Other columns are ignored.
     """
     scan = _scan(list(texts), least)

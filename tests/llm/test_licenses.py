@@ -31,6 +31,38 @@ def test_changed_repeated_and_similar_notices(spark):
     assert find_licenses(nulls.limit(0)).collect() == []
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = """This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by
+    the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+    """
+    advertising = """3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the University.
+    """
+    name = "{}. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    author = "3. The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+    texts = {
+        gnu.format("program", "General Public License", "2"): ["GPL-2.0"],
+        gnu.format("program", "General Public License", "3"): ["GPL-3.0"],
+        gnu.format("library", "General Public License", "2"): ["GPL-2.0"],
+        gnu.format("library", "Library General Public License", "2"): ["LGPL-2.0"],
+        gnu.format("library", "Lesser General Public License", "2.1"): ["LGPL-2.1"],
+        gnu.format("program", "Lesser General Public License", "3"): ["LGPL-3.0"],
+        gnu.format("program", "Affero General Public License", "3"): ["AGPL-3.0"],
+        gnu.format("program", "General Public License", "9"): [],
+        bsd + end: ["BSD-2-Clause"],
+        bsd + name.format(3) + end: ["BSD-3-Clause"],
+        bsd + author + end: ["BSD-3-Clause"],
+        bsd + advertising + name.format(4) + end: ["BSD-4-Clause"],
+        "Released under the BSD 2-Clause License.": ["BSD-2-Clause"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY-NC 3.0.": [],
+    }
+    assert dict(zip(texts, ([n[0] for n in notices] for notices in found(spark, list(texts))))) == texts
+
+
 def test_alignment_is_common_and_rising():
     rng = random.Random(1)
     for _ in range(200):
