@@ -2,14 +2,18 @@
 
 Known shapes are assignments to names such as ``password``, access keys and
 long hexadecimal strings. Any other unbroken string of 20 or more letters,
-digits and ``+/_=-`` is put to a battery of tests for randomness over the
-alphabet of its likely encoding:
+digits and ``+/_-``, with ``=`` as padding at its end, is put to a battery of tests for
+randomness over the alphabet of its likely encoding:
 
 - a runs test and a lag-1 serial correlation test discard strings whose symbols
   follow each other in a pattern;
-- the chi-squared statistic of the symbol counts is held against what ordinary
+- over base64's alphabet, the chi-squared statistic of the symbol counts is held against what ordinary
   words of that length would give. Words use their letters unevenly, and the
-  longer the string, the more that shows, so short strings need more evidence.
+  longer the string, the more that shows, so short strings need more evidence;
+- alphabets of digits and letters of one case are too small for that. Ordinary strings over them are
+  words and numbers joined, so frequent letters prevail, and letters and digits stand in stretches of their own.
+  How much likelier the string is as a random one than as one of those is the evidence. Strings that
+  repeat few symbols are discarded.
 
 The last gives each string a p-value for being ordinary words. The
 Benjamini-Hochberg rule over all strings of the corpus picks those to report,
@@ -40,15 +44,24 @@ KINDS = [*(s[0] for s in SHAPES), RANDOM]
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
-# Encodings from the smallest alphabet on, and how often two symbols of an ordinary word are the same.
+# Parts of a candidate: "=" ends a name or pads the end.
+PART = re.compile(r"[^=]+(?:=+$)?")
+
+# Alphabets of encodings, from the smallest on.
 ENCODINGS = [
-    ("0123456789abcdef", 0.1),
-    ("0123456789ABCDEF", 0.1),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.065),
-    ("abcdefghijklmnopqrstuvwxyz0123456789", 0.065),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 0.065),
+    "0123456789abcdef",
+    "0123456789ABCDEF",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "abcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 ]
+# How often two symbols of an ordinary word are the same.
+SAME = 0.065
+# Letters a to z in a thousand of European text; rare ones count as 10, as names and other languages use them more.
+LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (86, 15, 32, 44, 145, 15, 17, 36, 73, 10, 10, 47, 26, 80, 59, 22, 10, 68, 72, 70, 46, 11, 10, 10, 10, 10)))
+# How often a digit follows a letter, and a letter a digit, where words and numbers are joined.
+TO_DIGIT, TO_LETTER = 0.02, 0.1
 SPAN = "start long, kind_no int, kind string, end long"
 
 
@@ -57,10 +70,26 @@ def _below(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2))
 
 
+def _joined_p_value(token: str, symbols: str) -> float:
+    """Bound on the probability that words and numbers joined look as random over ``symbols`` as ``token``.
+
+    The ratio of random to ordinary likelihood is 1 on average over ordinary strings, so at most one in ``r`` of them reaches ``r``.
+    """
+    letters = sum(LETTERS.get(s.lower(), 0) for s in symbols)
+    digits = sum(s.isdigit() for s in symbols)
+    ratio, before = 0.0, None
+    for s in token:
+        digit = s.isdigit()
+        to_digit = 0.5 if before is None else 1 - TO_LETTER if before else TO_DIGIT
+        ratio -= math.log(len(symbols) * (to_digit / digits if digit else (1 - to_digit) * LETTERS[s.lower()] / letters))
+        before = digit
+    return math.exp(-max(0.0, ratio))
+
+
 def word_p_value(token: str, pattern_level: float = 0.001) -> float:
-    """Probability that an ordinary word uses its symbols as evenly as ``token``; 1 if they follow a pattern."""
+    """Probability that an ordinary string looks as random as ``token``; 1 if its symbols follow a pattern."""
     token = token.rstrip("=")
-    symbols, same = next(((a, c) for a, c in ENCODINGS if set(token) <= set(a)), (None, 0))
+    symbols = next((a for a in ENCODINGS if set(token) <= set(a)), None)
     n = len(token)
     if symbols is None or n < 8:
         return 1.0
@@ -78,7 +107,10 @@ def word_p_value(token: str, pattern_level: float = 0.001) -> float:
     if any(2 * _below(-abs(z)) < pattern_level for z in ((runs - expected) / spread, serial)):
         return 1.0
     chi = sum(c * c for c in Counter(x).values()) * k / n - n
-    uneven = (n - 1) * (k * same - 1)
+    if symbols != ENCODINGS[-1]:
+        # Four deviations above what random strings give, a few symbols fill the string.
+        return 1.0 if chi - (k - 1) > 4 * math.sqrt(2 * (k - 1)) else _joined_p_value(token, symbols)
+    uneven = (n - 1) * (k * SAME - 1)
     return _below((chi - (k - 1 + uneven)) / math.sqrt(2 * (k - 1) + 4 * uneven))
 
 
@@ -92,6 +124,12 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of each string of 20 or more symbols outside ``spans``. A name and the value after its ``=`` are two."""
+    parts = [(m.start() + p.start(), m.start() + p.end()) for m in CANDIDATE.finditer(text) for p in PART.finditer(m[0])]
+    return [(start, end) for start, end in parts if end - start >= 20 and not any(a < end and start < b for a, _, b in spans)]
+
+
 def _scan(batches):
     span = pa.struct([("start", pa.int64()), ("kind_no", pa.int32()), ("kind", pa.string()), ("end", pa.int64())])
     candidate = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("evidence", pa.int32())])
@@ -101,8 +139,7 @@ def _scan(batches):
         for text in batch.column(1).to_pylist():
             spans = known_spans(text or "")
             known.append([{"start": a, "kind_no": k, "kind": KINDS[k], "end": b} for a, k, b in spans])
-            rest = [m for m in CANDIDATE.finditer(text or "") if not any(a < m.end() and m.start() < b for a, _, b in spans)]
-            others.append([{"start": m.start(), "end": m.end(), "evidence": evidence(word_p_value(m[0]))} for m in rest])
+            others.append([{"start": a, "end": b, "evidence": evidence(word_p_value(text[a:b]))} for a, b in candidates(text or "", spans)])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, schema[1].type), pa.array(others, schema[2].type)], schema=schema)
 
 
