@@ -8,7 +8,7 @@ found word has its place in the original text.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingreport.llm.common import blobs, keyed_texts, slices, with_key
+from pingreport.session import Handover
 
 # Words are runs of digits, ASCII letters in lower case and all non-ASCII characters; every other byte becomes a space.
 NORMAL = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -32,6 +33,25 @@ def item_windows(items: list[tuple[int, bytes]], window: int) -> dict[bytes, tup
     return out
 
 
+def item_blocks(items: Iterable[tuple[int, bytes]], window: int, block_bytes: int, part_windows: int = 1024) -> Iterator[list[tuple[int, bytes]]]:
+    """Blocks of items whose windows have about ``block_bytes`` together; one empty block if there are no items.
+
+    Long items are cut into parts that overlap by less than a window, so each window lies in one part.
+    """
+    block, size = [], 0
+    for item, text in items:
+        words = text.translate(NORMAL).split()
+        for at in range(0, max(1, len(words) - window + 1), part_windows):
+            part = b" ".join(words[at : at + part_windows + window - 1])
+            cost = min(window, len(words)) * len(part)
+            if block and size + cost > block_bytes:
+                yield block
+                block, size = [], 0
+            block.append((item, part))
+            size += cost
+    yield block
+
+
 STATE = "text string, found array<int>, items array<long>"
 RESULT = "n_words long, n_hit long, items array<long>, spans array<struct<start long, end long>>"
 
@@ -89,21 +109,20 @@ def _sum_up(normal: bytes, n_words: int, found: list[int]) -> dict:
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 8 << 20, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", keep_rows: bool = False) -> DataFrame:
     """One row per document: ``n_words``, ``n_hit`` words inside a benchmark window, ``items`` found and ``spans``.
 
-    ``spans`` are byte offsets in the original UTF-8 text. The automaton holds at
-    most about ``block_bytes`` of items; a larger benchmark is taken in blocks that
-    follow each other over the same rows. A null text has no words; an item
+    ``spans`` are byte offsets in the original UTF-8 text. Overlapping windows share
+    little of an automaton, which takes some 50 times their bytes. So it holds windows of about ``block_bytes``; a larger benchmark
+    is taken in blocks, and what one finds is written before the next starts. A null text has no words; an item
     without words or id is never found; repeated rows each give a row. Other columns are ignored,
     but with ``keep_rows`` each document's whole row, as ``doc``, takes the place of its id.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("binary").alias("text")).dropna()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_bytes))
     out = keyed_texts(docs, id_col, text_col, keep_rows).select("*", F.array().cast("array<int>").alias("found"), F.array().cast("array<long>").alias("items"))
-    for b in range(blocks):
-        block = [(r.item, bytes(r.text)) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).toLocalIterator()]
-        last = b == blocks - 1
-        out = out.mapInArrow(_scan(block, window, last), with_key(out, RESULT if last else STATE))
-    return out
+    blocks = item_blocks(((r.item, bytes(r.text)) for r in items.toLocalIterator()), window, block_bytes)
+    block, found = next(blocks), Handover(docs.sparkSession)
+    for following in blocks:
+        out = found.write("overlap", lambda: out.mapInArrow(_scan(block, window, False), with_key(out, STATE)))
+        block = following
+    return out.mapInArrow(_scan(block, window, True), with_key(out, RESULT))
 
 
 def contaminated(share_of: int = 20):
