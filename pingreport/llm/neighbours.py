@@ -127,7 +127,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 5, share: float
     from 1, ``vec_id`` and ``score``, the cosine in double precision; ties go to
     the smaller id. Centroids are fitted on at most ``sample_rows`` vectors,
     while every vector is indexed. ``share`` of the different vectors is compared with each
-    query: 0.55 finds over nine in ten true neighbours even among vectors without clusters.
+    query: 0.55 finds over nine in ten true neighbours even among vectors without clusters. In a small table
+    it is as many as ``top`` neighbours and the query itself need.
 
     Rows without an id, and vectors that are null, zero, of another length than
     most, or hold a null or non-finite component, take no part. Rows that share an id are
@@ -150,7 +151,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 5, share: float
     for r in index.groupBy("cell").agg(F.approx_count_distinct(F.xxhash64("vector")).alias("n")).collect():  # a row per cell
         sizes[r.cell] = r.n
     queries = usable.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
-    queries = queries.mapInArrow(_probe(centres, sizes, share * sizes.sum()), "id long, vector array<double>, cells array<int>")
+    queries = queries.mapInArrow(_probe(centres, sizes, max(share * sizes.sum(), top + 1)), "id long, vector array<double>, cells array<int>")
     shards = max(1, math.ceil(size["count"] / shard_rows))
     left = index.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int"))
     blocks = max(1, math.ceil(usable.where("asks").count() / shard_rows))

@@ -32,6 +32,13 @@ def test_few_vectors(spark):
     assert nearest_neighbours(df.limit(0), F.lit(True)).collect() == []
 
 
+def test_small_tables_give_all_neighbours(spark):
+    for n in (2, 6, 8):
+        rows = [(i, [float(np.cos(i)), float(np.sin(i)), float(i % 3), 1.0]) for i in range(n)]
+        got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+        assert sorted((r.query_id, r["rank"]) for r in got) == [(q, k) for q in range(n) for k in range(1, min(5, n - 1) + 1)]
+
+
 def test_pairs_come_in_order_of_summed_distance():
     left, right = np.array([3.0, 1.0]), np.array([0.5, 4.0, 1.0])
     assert centroid_pairs(left, right, np.ones(6), 6) == [3, 5, 0, 2, 4, 1]
