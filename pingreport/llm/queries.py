@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingreport.llm.decontaminate import benchmark_overlap, contaminated
+from pingreport.llm.exact_dedup import find_copies
+from pingreport.llm.filter_audit import audit_filters
 from pingreport.llm.jaccard_join import link_similar
 from pingreport.llm.licenses import find_licenses
 from pingreport.llm.line_dedup import drop_repeated_lines
@@ -131,3 +133,27 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of each fiftieth vector."""
     return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def removal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order, and what good and toxic documents go.
+
+    A: under 50 words; B: under 65% different words; C: over 5% capitals; D: symbols of code and markup; E: a later copy.
+    """
+    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length("text") - F.length(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    filters = {
+        "A": F.size(words) < 50,
+        "B": 100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
+        "C": 100 * capitals > 5 * F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": None,
+    }
+    marked = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return audit_filters(table(spark, data_dir, "documents"), filters, table(spark, data_dir, "labels"), marked)
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text byte for byte, and which row of each group stays."""
+    found = find_copies(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
