@@ -105,7 +105,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 3, id_col: str = "doc_
     field = lambda name: F.col("doc").getField(name)
     numbered = stored(given.select("doc", F.coalesce(field(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.monotonically_increasing_id().alias("row")), "documents")
     removed = Handover(docs.sparkSession).write("removed", lambda: _removed(numbered.select("id", "row", field(text_col).alias("text")), min_words))
-    out = numbered.join(removed, "row", "left").select("doc", F.split(field(text_col), "\n").alias("lines"), F.coalesce("removed", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("removed"))
+    # Always a merge: broadcasting the runs while they are few would make the shuffle jump once they are not.
+    out = numbered.join(removed.hint("merge"), "row", "left").select("doc", F.split(field(text_col), "\n").alias("lines"), F.coalesce("removed", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("removed"))
     edge = lambda i, name, otherwise: F.coalesce(F.get("removed", i).getField(name), otherwise)
     gaps = F.transform(
         F.sequence(F.lit(0), F.size("removed")),
