@@ -46,6 +46,28 @@ def _features(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())], names=["id", "label", "features"])
 
 
+def _fit(sample_rows, dimensions):
+    """One task turns the sample's features into the mean, the basis, and the sample's vectors and labels."""
+
+    def run(batches):
+        # Filled row by row, so that the sample is held once.
+        x, labels = np.empty((sample_rows, GRAMS + REPEATS), np.float32), []
+        for batch in slices(batches, BLOCK):
+            for label, row in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                x[len(labels)] = np.frombuffer(row, np.float32)
+                labels.append(label)
+        if not labels:
+            return
+        x = x[: len(labels)]
+        mean = x.mean(0)
+        x -= mean
+        basis = np.linalg.eigh(x.T @ x)[1][:, -dimensions:]
+        parts = mean, basis, _unit(x @ basis), np.array(labels, np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([p.astype(np.float32).tobytes()], pa.binary()) for p in parts], names=["mean", "basis", "sample", "labels"])
+
+    return run
+
+
 def _vote(mean, basis, sample, labels, neighbours, sharpness):
     def run(batches):
         for batch in slices(batches, BLOCK):
@@ -72,17 +94,11 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = 8192,
     known = labelled.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     chosen = known.groupBy("id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     picked = texts.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(_features, "id long, label int, features binary").orderBy("id", "features").limit(sample_rows)
-    # Filled row by row, so that the driver holds the sample's features once.
-    x, labels = np.empty((sample_rows, GRAMS + REPEATS), np.float32), []
-    for row in picked.toLocalIterator():
-        x[len(labels)] = np.frombuffer(row.features, np.float32)
-        labels.append(row.label)
+    # The sample is bounded, so one task holds it; only the model comes to the driver.
+    model = picked.coalesce(1).mapInArrow(_fit(sample_rows, dimensions), "mean binary, basis binary, sample binary, labels binary").first()
     scored = keyed_texts(docs, id_col, text_col, keep_rows)
-    if not labels:
+    if model is None:
         return scored.select(scored.columns[0], F.lit(0.5).alias("score"))
-    x = x[: len(labels)]
-    mean = x.mean(0)
-    x -= mean
-    basis = np.linalg.eigh(x.T @ x)[1][:, -dimensions:]
-    vote = _vote(mean, basis, _unit(x @ basis), np.array(labels, float), min(neighbours, len(labels)), sharpness)
+    mean, basis, sample, labels = (np.frombuffer(part, np.float32) for part in model)
+    vote = _vote(mean, basis.reshape(len(mean), -1), sample.reshape(len(labels), -1), labels.astype(float), min(neighbours, len(labels)), sharpness)
     return scored.mapInArrow(vote, with_key(scored, "score double"))
