@@ -96,6 +96,15 @@ def overcount(index_docs: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return g.where(F.col("docs") >= 2).withColumn("overcount", F.col("sum_count") - F.col("max_count"))
 
 
+def hourly_rollup(index_docs: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per key and hour: its windows, their pings and latest time. Each window counts once, by the document with the greatest count, then time."""
+    docs = with_doc_window(index_docs, cfg).where(F.col("window_start").isNotNull())
+    kept = docs.groupBy(*GROUP).agg(F.max(F.struct("count", "time")).alias("k"))
+    return kept.groupBy("sim", "lonlat", F.date_trunc("hour", "window_start").alias("hour")).agg(
+        F.count("*").alias("windows"), F.sum("k.count").alias("count"), F.max("k.time").alias("last_time")
+    )
+
+
 def compaction_actions(index_docs: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """``keep`` or ``delete`` for every document; stale ones are deleted."""
     stale = stale_documents(index_docs, cfg).select("doc_id", F.lit(True).alias("_stale"))

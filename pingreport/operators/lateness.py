@@ -12,11 +12,15 @@ watermark advances after every ping, which is deterministic for a given
 arrival order. "Earlier" is a smaller arrival number for a totally ordered
 input, or a smaller offset within the same topic partition when only the
 partition order is known.
+
+Parallel readers of a partitioned topic each keep a maximum of their own, and windows
+follow the slowest: the maximum is then the least over all partitions of each
+partition's greatest earlier event time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +41,7 @@ def with_prior_max(
     group_cols: Sequence[str] = (),
     initial_max_ms: Column | int | None = None,
 ) -> DataFrame:
-    """Add ``prior_max_ms``: the greatest event time among earlier valid pings, or null.
+    """Add ``prior_max_ms``: the greatest event time among earlier valid pings, or null; and ``reached_ms``, with the ping's own.
 
     ``initial_max_ms`` carries a high-water mark from input already processed,
     as a micro-batch does from its predecessors.
@@ -54,7 +58,32 @@ def with_prior_max(
     if initial_max_ms is not None:
         init = initial_max_ms if isinstance(initial_max_ms, Column) else F.lit(initial_max_ms).cast("bigint")
         df = df.withColumn("prior_max_ms", F.greatest("prior_max_ms", init))
-    return df
+    return df.withColumn("reached_ms", F.greatest("prior_max_ms", "t_ms"))
+
+
+def with_slowest_max(
+    valid: DataFrame,
+    partitions: Sequence[int],
+    cfg: ReportConfig = DEFAULT,
+    order_col: str = "seq",
+    initial_max_ms: Mapping[int, int | None] | None = None,
+) -> DataFrame:
+    """Add ``prior_max_ms``: how far the slowest of ``partitions`` had come before each ping, 0 if it had none;
+    and ``reached_ms``, how far after it.
+
+    Each ordered bucket carries one maximum per partition, as a column, so the work grows with their number.
+    ``initial_max_ms`` carries each partition's maximum from input already processed.
+    """
+    df = valid.withColumn("t_ms", F.unix_millis("ts"))
+    own = {f"_max_{i}": p for i, p in enumerate(partitions)}
+    specs = [(name, MAX, F.when(F.col("partition") == p, F.col("t_ms"))) for name, p in own.items()]
+    df = running_aggregates(df, [], order_col, specs, inclusive=False, rows_per_bucket=cfg.rows_per_bucket)
+    before = initial_max_ms or {}
+    zero = F.lit(0).cast("bigint")
+    earlier = {name: F.greatest(F.col(name), F.lit(before.get(p)).cast("bigint"), zero) for name, p in own.items()}
+    now = [F.greatest(earlier[name], F.when(F.col("partition") == p, F.col("t_ms"))) for name, p in own.items()]
+    slowest = lambda maxima: F.array_min(F.array(*maxima)) if own else zero
+    return df.select("*", slowest(earlier.values()).alias("prior_max_ms"), slowest(now).alias("reached_ms")).drop(*own)
 
 
 def watermark_ms(prior_max_ms: Column, delay_ms: int) -> Column:
@@ -70,6 +99,15 @@ def lateness_class(wm: Column, window_end: Column, lateness_ms: int) -> Column:
     )
 
 
+def judge(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Add ``wm_ms, window_end_ms, window_start, lateness`` to pings with ``t_ms`` and ``prior_max_ms``."""
+    end = F.col("t_ms") - F.pmod(F.col("t_ms"), F.lit(cfg.window_ms).cast("bigint")) + cfg.window_ms
+    df = df.withColumn("wm_ms", watermark_ms(F.col("prior_max_ms"), cfg.delay_ms))
+    df = df.withColumn("window_end_ms", end)
+    df = df.withColumn("window_start", F.timestamp_millis(F.col("window_end_ms") - cfg.window_ms))
+    return df.withColumn("lateness", lateness_class(F.col("wm_ms"), F.col("window_end_ms"), cfg.lateness_ms))
+
+
 def classify(
     valid: DataFrame,
     cfg: ReportConfig = DEFAULT,
@@ -78,12 +116,17 @@ def classify(
     initial_max_ms: Column | int | None = None,
 ) -> DataFrame:
     """Add ``t_ms, prior_max_ms, wm_ms, window_end_ms, window_start, lateness`` to valid pings."""
-    df = with_prior_max(valid, cfg, order_col, group_cols, initial_max_ms)
-    end = F.col("t_ms") - F.pmod(F.col("t_ms"), F.lit(cfg.window_ms).cast("bigint")) + cfg.window_ms
-    df = df.withColumn("wm_ms", watermark_ms(F.col("prior_max_ms"), cfg.delay_ms))
-    df = df.withColumn("window_end_ms", end)
-    df = df.withColumn("window_start", F.timestamp_millis(F.col("window_end_ms") - cfg.window_ms))
-    return df.withColumn("lateness", lateness_class(F.col("wm_ms"), F.col("window_end_ms"), cfg.lateness_ms))
+    return judge(with_prior_max(valid, cfg, order_col, group_cols, initial_max_ms), cfg)
+
+
+def classify_by_slowest(
+    valid: DataFrame,
+    partitions: Sequence[int],
+    cfg: ReportConfig = DEFAULT,
+    initial_max_ms: Mapping[int, int | None] | None = None,
+) -> DataFrame:
+    """As ``classify``, in the order of ``seq``, by the watermark of the slowest of ``partitions``."""
+    return judge(with_slowest_max(valid, partitions, cfg, initial_max_ms=initial_max_ms), cfg)
 
 
 def what_if_counts(

@@ -79,3 +79,37 @@ def running_aggregates(
             out.append((F.coalesce(within, F.lit(0)) + F.coalesce(before, F.lit(0))).alias(name))
     drop = [bucket] + [f"_{p}_{n}" for n, _, _ in specs for p in ("in", "pre")]
     return joined.select("*", *out).drop(*drop)
+
+
+# Bits of monotonically_increasing_id() that number the rows within a Spark partition.
+ROW_BITS = 33
+
+
+def number_in_order(df: DataFrame, order_cols: Sequence[str], path: str, first: int = 0, name: str = "seq") -> DataFrame:
+    """The rows of ``df`` numbered without gaps from ``first``, in the order of ``order_cols``.
+
+    The rows are sorted across tasks by ranges and written to ``path``, so that their numbers can't change; only
+    one count per task is added up.
+    """
+    spark = df.sparkSession
+    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    ordered.withColumn("_at", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path).withColumn("_task", F.shiftright("_at", ROW_BITS))
+    before = F.coalesce(F.sum("count").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tasks = rows.groupBy("_task").count().select("_task", before.alias("_before"))
+    number = F.lit(first) + F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return rows.join(F.broadcast(tasks), "_task").withColumn(name, number.cast("bigint")).drop("_task", "_at", "_before")
+
+
+def with_previous(df: DataFrame, order_cols: Sequence[str], fields: Sequence[str], path: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``row`` (number in the order of ``order_cols``), its ``bucket``, and ``previous``, a struct of the ``fields`` one row earlier.
+
+    Each bucket is ordered in its own task, so a key with a large share of the rows isn't one task. The last row of each
+    bucket, one in ``rows_per_bucket``, is handed to the next. A window over ``bucket`` by ``row`` needs no further shuffle.
+    """
+    rows = number_in_order(df, order_cols, path, name="row").withColumn("bucket", F.floor(F.col("row") / rows_per_bucket))
+    last = rows.where((F.col("row") + 1) % rows_per_bucket == 0)
+    edges = last.select((F.col("bucket") + 1).alias("bucket"), F.struct(*fields).alias("_edge"))
+    along = Window.partitionBy("bucket").orderBy("row")
+    joined = rows.join(F.broadcast(edges), "bucket", "left")
+    return joined.withColumn("previous", F.coalesce(F.lag(F.struct(*fields)).over(along), "_edge")).drop("_edge")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pingreport.operators.late import distinct_late, late_per_window, parse_late_records
 from pingreport.plans.common import classified_messages
 from pingreport.session import use_utc, work_dir
+from pingreport.sinks.corrected import CorrectedIndex
 from pingreport.sinks.late import read_late_folder, write_late_folder
-from pingreport.sources.tables import read_late_records
+from pingreport.sources.tables import read_late_records, read_table
 
 
 def late_record_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,13 @@ def late_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_per_window(p).select("sim", "lonlat", "window_start", "time", "latest_ts", "late_count")
 
 
+def late_reprocess_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index after each window's late pings were added back to its document."""
+    use_utc(spark)
+    index = CorrectedIndex(work_dir(spark, "corrected_index"))
+    return index.add(read_table(spark, data_dir, "earlier_docs"), read_late_records(spark, data_dir))
+
+
 def late_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write this run's too-late pings to a late-data folder, twice, and read them back.
 

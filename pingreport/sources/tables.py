@@ -35,6 +35,7 @@ SCHEMAS = {
     "ping_messages": MESSAGES_SCHEMA,
     "ping_archive": ARCHIVE_SCHEMA,
     "index_docs": INDEX_DOCS_SCHEMA,
+    "earlier_docs": INDEX_DOCS_SCHEMA,
     "late_records": LATE_RECORDS_SCHEMA,
     "offset_commits": OFFSET_COMMITS_SCHEMA,
 }
@@ -63,3 +64,8 @@ def read_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offset_commits")
+
+
+def topic_partitions(messages: DataFrame) -> list[int]:
+    """The partitions of the topic that ``messages`` holds, in order; a topic has few."""
+    return sorted(r["partition"] for r in messages.select("partition").distinct().collect())

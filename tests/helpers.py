@@ -66,3 +66,32 @@ def assert_same_rows(actual, expected) -> None:
     a, e = rows_of(actual), rows_of(expected)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     assert a == e
+
+
+def plain_report(pings, partitions=(0,), window=30_000, delay=10_000, lateness=30_000):
+    """Results, too-late arrival numbers and counts per minute from one scan over pings in order of arrival.
+
+    ``pings`` are tuples ``(seq, partition, t_ms, sim, lonlat, minute)``. Windows follow the slowest of ``partitions``.
+    """
+    reached = dict.fromkeys(partitions, 0)
+    wm = lambda: min(reached.values()) - delay
+    on, late, out, too_late, fired_at = {}, {}, [], [], {}
+    for seq, partition, t, sim, lonlat, minute in pings:
+        start = t - t % window
+        key, end = (sim, lonlat, start), start + window
+        if wm() < end - 1:
+            on.setdefault(key, []).append(t)
+        elif wm() < end - 1 + lateness:
+            late.setdefault(key, []).append(t)
+            counted = on.get(key, []) + late[key]
+            out.append((*key, len(late[key]), seq, max(counted), len(counted), minute))
+        else:
+            too_late.append(seq)
+        before = wm()
+        reached[partition] = max(reached[partition], t)
+        if wm() > before:
+            for k in on:
+                if k not in fired_at and wm() >= k[2] + window - 1:
+                    fired_at[k] = minute
+    out += [(*k, 0, None, max(times), len(times), fired_at.get(k)) for k, times in on.items()]
+    return out, too_late
