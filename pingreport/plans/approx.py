@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingreport.operators.reports import assign_windows
-from pingreport.plans.common import valid_messages
-from pingreport.session import checkpoint_root, ship_by_value
-
-ship_by_value(__name__)
+from pingreport.plans.common import valid_messages, write_table
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1% for the few
 # window groups, 2% for the many per-SIM groups (a 4 K-register sketch each).
@@ -24,11 +17,8 @@ SIM_RSD = 0.02
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
-# Heavy hitters: report SIMs above SUPPORT of all pings; each task drops local
-# counts below EPSILON of its own rows, so a reported count is short by at
-# most EPSILON of all pings.
+# Share of all pings from which a SIM is a heavy hitter.
 SUPPORT = 0.01
-EPSILON = 0.001
 
 
 def approx_distinct_sims_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,40 +43,12 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("partition", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-_LOCAL_SCHEMA = "sim STRING, n BIGINT, rows BIGINT"
-
-
-def _local_heavy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count SIMs in one partition and keep those above EPSILON of its rows.
-
-    Also emits one row with a null SIM carrying the partition's row count.
-    """
-    counts: Counter = Counter()
-    rows = 0
-    for b in batches:
-        rows += len(b)
-        counts.update(b["sim"].value_counts().to_dict())
-    floor = EPSILON * rows
-    kept = [(s, int(n)) for s, n in counts.items() if n >= floor]
-    out = pd.DataFrame(kept, columns=["sim", "n"])
-    out["rows"] = 0
-    total = pd.DataFrame([{"sim": None, "n": 0, "rows": rows}])
-    yield pd.concat([out, total], ignore_index=True).astype({"n": "int64", "rows": "int64"})
-
-
 def approx_top_sims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SIMs sending at least 1% of valid pings, found in one pass with bounded error.
+    """SIMs that send at least 1% of all valid pings.
 
-    Each task keeps only SIMs above 0.1% of its own rows, so the shuffle
-    carries at most a thousand rows per task whatever the data size. Summing
-    the kept counts undercounts a SIM by less than 0.1% of all pings, so
-    reporting sums of at least 0.9% finds every SIM above 1% and none below 0.9%.
-    The small per-task table is checkpointed to the shared checkpoint folder,
-    so the pings are read once for both the total and the counts.
+    Each task counts its SIMs before the shuffle, so the counts are exact at the cost of one row per SIM and task. They are
+    written once, so the pings are read once for both the total and the counts.
     """
-    checkpoint_root(spark)
-    v = valid_messages(spark, data_dir).select("sim")
-    local = v.mapInPandas(_local_heavy, _LOCAL_SCHEMA).checkpoint()
-    total = local.select(F.sum("rows")).scalar()
-    g = local.where(F.col("sim").isNotNull()).groupBy("sim").agg(F.sum("n").alias("approx_pings"))
-    return g.where(F.col("approx_pings") >= (SUPPORT - EPSILON) * total)
+    counts = write_table(spark, valid_messages(spark, data_dir).groupBy("sim").agg(F.count("*").alias("approx_pings")), "sim_counts")
+    total = counts.agg(F.sum("approx_pings")).first()[0] or 0
+    return counts.where(F.col("approx_pings") >= SUPPORT * total)

@@ -89,9 +89,13 @@ def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values sent two or more times in the same partition, as producer retries are."""
-    m = read_messages(spark, data_dir).where(F.col("value").isNotNull())
-    g = m.groupBy("partition", "value").agg(
+    """Values sent two or more times in the same partition, as producer retries are.
+
+    Hashes that repeat are found first, so that only messages which may have a copy are compared by their text.
+    """
+    m = read_messages(spark, data_dir).where(F.col("value").isNotNull()).withColumn("hash", F.xxhash64("value"))
+    repeated = m.groupBy("partition", "hash").count().where("count >= 2")
+    g = m.join(repeated, ["partition", "hash"], "left_semi").groupBy("partition", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,23 @@ def classified_messages(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     return classify(valid_messages_once(spark, data_dir, cfg), cfg)
 
 
+def classified_messages_once(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """``classified_messages`` written to the shared folder, for reports that read the classes more than once.
+
+    The running maximum is worked out once, not again for each use.
+    """
+    return write_table(spark, classified_messages(spark, data_dir, cfg), "classified")
+
+
+def parsed_once(spark: SparkSession, parsed: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Parsed messages written to the shared folder with their ``place``, for jobs that use rejects and pings apart.
+
+    Only rejects keep their text.
+    """
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return write_table(spark, parsed.select(*place, value, "reason", "ts", "sim", "lonlat"), "parsed")
+
+
 def landed_lines(archive: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``: a file landed twice contributes its lines once.
 

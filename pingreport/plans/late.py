@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingreport.operators.late import distinct_late, late_per_window, parse_late_records
-from pingreport.plans.common import classified_messages
+from pingreport.operators.late import distinct_late, late_lines, late_per_window, parse_late_records
+from pingreport.operators.lateness import TOO_LATE
+from pingreport.plans.common import classified_messages_once
 from pingreport.session import use_utc, work_dir
 from pingreport.sinks.corrected import CorrectedIndex
 from pingreport.sinks.late import read_late_folder, write_late_folder
@@ -48,10 +49,7 @@ def late_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     ``null`` cannot be told apart from other lines once written, so they are
     written but not checked.
     """
-    from pingreport.operators.late import late_lines
-    from pingreport.operators.lateness import TOO_LATE
-
-    c = classified_messages(spark, data_dir).where(F.col("lateness") == TOO_LATE)
+    c = classified_messages_once(spark, data_dir).where(F.col("lateness") == TOO_LATE)
     folder = work_dir(spark, "late_sink")
     write_late_folder(late_lines(c), folder, batch_id=0)
     write_late_folder(late_lines(c), folder, batch_id=0)

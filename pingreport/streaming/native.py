@@ -35,9 +35,9 @@ REPORT_COLUMNS = ["sim", "lonlat", "window_start", "time", "count"]
 UPDATE_SCHEMA = "sim STRING, lonlat STRING, window_start TIMESTAMP, time STRING, count BIGINT, batch_id BIGINT"
 
 
-def lateness_bound_s(cfg: ReportConfig = DEFAULT) -> int:
+def lateness_bound_ms(cfg: ReportConfig = DEFAULT) -> int:
     """Spark's single lateness bound standing for the report's delay plus allowed lateness."""
-    return (cfg.delay_ms + cfg.lateness_ms) // 1000
+    return cfg.delay_ms + cfg.lateness_ms
 
 
 def native_report(stream: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -50,7 +50,7 @@ def native_report(stream: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
         F.when(beat, F.col("broker_ts")).otherwise(F.col("ts")).alias("event_ts"),
         beat.alias("heartbeat"),
     )
-    bound = f"{lateness_bound_s(cfg)} seconds"
+    bound = f"{lateness_bound_ms(cfg)} milliseconds"
     # The predicate reads the event-time column, so the optimizer keeps it
     # above the watermark, which must still see the heartbeats.
     keep = F.when(F.col("event_ts").isNotNull(), ~F.col("heartbeat")).otherwise(F.lit(False))

@@ -1,22 +1,35 @@
-"""Heavy hitters keep their stated bounds against exact counts of the same pings."""
+"""Estimates against exact counts of the same pings."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from pingreport.plans import approx
 from pingreport.plans.common import valid_messages
+from pingreport.plans.reports import keys_per_window
 
 
 @pytest.mark.parametrize("tables", ["small", "odd"])
-def test_top_sims_within_bounds_of_exact_counts(spark, small_dir, odd_dir, tables):
+def test_top_sims_hold_their_share(spark, small_dir, odd_dir, tables):
     data_dir = small_dir if tables == "small" else odd_dir
     exact = {r["sim"]: r["n"] for r in valid_messages(spark, data_dir).groupBy("sim").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = sum(exact.values())
     got = {r["sim"]: r["approx_pings"] for r in approx.approx_top_sims(spark, data_dir).collect()}
-    assert [f.name for f in approx.approx_top_sims(spark, data_dir).schema] == ["sim", "approx_pings"]
-    for sim, count in exact.items():
-        if count >= approx.SUPPORT * n:
-            assert sim in got, sim
-    for sim, reported in got.items():
-        assert exact[sim] >= (approx.SUPPORT - approx.EPSILON) * n, sim
-        assert abs(reported - exact[sim]) <= approx.EPSILON * n, sim
+    assert got == {sim: n for sim, n in exact.items() if n >= approx.SUPPORT * sum(exact.values())}
+
+
+def test_distinct_counts_are_close(spark, small_dir):
+    exact = {r.window_start: r.sims for r in keys_per_window(spark, small_dir).collect()}
+    got = {r.window_start: r.approx_sims for r in approx.approx_distinct_sims_per_window(spark, small_dir).collect()}
+    assert got.keys() == exact.keys() and all(abs(got[w] - n) <= max(1, 0.05 * n) for w, n in exact.items())
+    places = {r.sim: r.n for r in valid_messages(spark, small_dir).groupBy("sim").agg(F.count_distinct("lonlat").alias("n")).collect()}
+    got = {r.sim: r.approx_positions for r in approx.approx_distinct_positions_per_sim(spark, small_dir).collect()}
+    assert got.keys() == places.keys() and all(abs(got[s] - n) <= max(1, 0.1 * n) for s, n in places.items())
+
+
+def test_delay_quantiles_have_their_rank(spark, small_dir):
+    delays = {}
+    for r in valid_messages(spark, small_dir).select("partition", (F.unix_millis("broker_ts") - F.unix_millis("ts")).alias("ms")).collect():
+        delays.setdefault(r.partition, []).append(r.ms)
+    for r in approx.approx_delay_quantiles(spark, small_dir).collect():
+        for q, value in zip(approx.QUANTILES, (r.p50, r.p90, r.p99, r.p999)):
+            ms = delays[r.partition]
+            assert sum(d < value for d in ms) <= q * len(ms) + 1 and sum(d <= value for d in ms) >= q * len(ms) - 1
