@@ -1,5 +1,27 @@
 """Notices by which texts state their license, by SPDX identifier. A license may have several."""
 
+# Identifiers that source files name in a line of their own.
+SPDX = """
+0BSD AFL-3.0 AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 CC0-1.0 CDDL-1.0 CDDL-1.1 ECL-2.0
+EPL-1.0 EPL-2.0 EUPL-1.2 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 LPPL-1.3c MIT MIT-0 MPL-1.1 MPL-2.0 MS-PL NCSA OFL-1.1
+OpenSSL PostgreSQL PSF-2.0 Python-2.0 Ruby Unicode-3.0 Unlicense UPL-1.0 Vim W3C WTFPL Zlib
+""".split()
+
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+CC_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _creative_commons(terms: str, version: str) -> list[tuple[str, str]]:
+    """A Creative Commons license by its short name, its full name and its SPDX line."""
+    license = f"CC-{terms}-{version}"
+    return [(license, f"CC {terms} {version}"), (license, f"Creative Commons {CC_TERMS[terms]} {version}"), (license, f"SPDX-License-Identifier: {license}")]
 
 
 def _gnu(license: str, work: str, name: str, version: str) -> list[tuple[str, str]]:
@@ -36,11 +58,13 @@ NOTICES = [
     ("BSD-3-Clause", f"{_BSD} {_ENDORSEMENT}"),
     ("BSD-4-Clause", f"{_BSD} {_ADVERTISING} {_ENDORSEMENT}"),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
-    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-1.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0"""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"{name}-{version}.0", f"{name}v{version}") for name, version in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3))),
+    *((license, f"SPDX-License-Identifier: {license}") for license in SPDX),
+    *(notice for terms in CC_TERMS for version in CC_VERSIONS for notice in _creative_commons(terms, version)),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 ]

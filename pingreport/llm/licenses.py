@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pingreport.llm.license_texts import NOTICES
 
 WORD = re.compile(r"[^\W_]+")
+NUMBER = re.compile("v?[0-9]+")
+CC_TERMS = {"sharealike", "noncommercial", "noderivatives", "noderivs"}
 # Words of clauses that one license has and a related one lacks.
 CLAUSES = {"advertising", "endorse"}
 
@@ -71,17 +73,17 @@ def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 def qualifiers(words: list[str]) -> set[int]:
-    """Places of the words that make a license's name that of a related one, as in GNU Lesser General and CC BY-NC."""
+    """Places of the words that make a license's name that of a related one, as in GNU Lesser General, CC BY-NC and Attribution-ShareAlike."""
     out: set[int] = set()
     for i, w in enumerate(words):
-        if w in ("affero", "lesser", "library") and words[i + 1 : i + 2] == ["general"] or w in ("nc", "nd", "sa") and i and (words[i - 1] == "by" or i - 1 in out):
+        if w in ("affero", "lesser", "library") and words[i + 1 : i + 2] == ["general"] or w in CC_TERMS or w in ("nc", "nd", "sa") and i and (words[i - 1] == "by" or i - 1 in out):
             out.add(i)
     return out
 
 
 def version(words: list[str]) -> set[int]:
     """Places of the first number, with its parts after points."""
-    start = next((i for i, w in enumerate(words) if w.isdigit()), len(words))
+    start = next((i for i, w in enumerate(words) if NUMBER.fullmatch(w)), len(words))
     return set(range(start, next((i for i in range(start, len(words)) if not words[i].isdigit()), len(words))))
 
 
@@ -94,6 +96,8 @@ class Notice:
         self.needed = least * len(self.words)
         self.slack = len(self.words) // 5
         self.telling = qualifiers(self.words) | version(self.words) | {i for i, w in enumerate(self.words) if w in CLAUSES}
+        if self.words[:3] == ["spdx", "license", "identifier"]:
+            self.telling |= set(range(len(self.words)))
 
     def possible(self, known: set[str]) -> bool:
         return sum(n for w, n in self.counts.items() if w in known) >= self.needed

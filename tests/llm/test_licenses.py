@@ -58,7 +58,20 @@ def test_related_licenses_are_told_apart(spark):
         bsd + advertising + name.format(4) + end: ["BSD-4-Clause"],
         "Released under the BSD 2-Clause License.": ["BSD-2-Clause"],
         "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
-        "Licensed under CC BY-NC 3.0.": [],
+        "Licensed under CC BY-NC 9.0.": [],
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "// SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "// SPDX-License-Identifier: XGPL-2.0-or-later": [],
+        "under the Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
+        "under the Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "All pages: CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "This plugin is GPLv3.": ["GPL-3.0"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": ["BSL-1.0"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0": ["EPL-1.0"],
+        "This program and the accompanying materials\nare made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
     }
     assert dict(zip(texts, ([n[0] for n in notices] for notices in found(spark, list(texts))))) == texts
 
