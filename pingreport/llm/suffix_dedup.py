@@ -14,14 +14,20 @@ carries on only what can still be equal:
    equal after ``length`` bytes are exactly the repeated windows.
 
 The texts are shuffled once by document and read from there by both passes.
+
+A phrase that very many documents hold in different surroundings gives as many different runs one leading
+digit. Such digits are found first. Their runs are told apart by their text, and their windows are dealt by a
+further digit, a checksum of all their bytes, on which equal windows agree as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +37,9 @@ GRAM = 24
 SEGMENT = 1 << 17
 COMBINE_BYTES = 48 << 20
 BASE = 0x5851F42D4C957F2D
+# A digit is hot from so many runs on; at most so many digits are told to all tasks.
+HOT_RUNS = 10_000
+HOT_DIGITS = 1 << 16
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -141,15 +150,53 @@ def _split(number: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(number[at[0]]), at
 
 
-REQUEST = "bucket int, docs binary, digits binary, texts binary, settled boolean"
+def _frequent(length: int):
+    """The digits that make up more than one in ``HOT_DIGITS`` runs of a task, with their counts."""
+
+    def run(batches):
+        held, size = [], 0
+
+        def flush():
+            digits = np.concatenate(held)
+            found, n = np.unique(digits, return_counts=True)
+            often = n * HOT_DIGITS > len(digits)
+            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["digit", "n"])
+
+        for batch in batches:
+            texts = blobs(batch.column(1))
+            held += [digit for _, digit, *_ in _runs(texts, length)]
+            size += sum(map(len, texts))
+            if size >= COMBINE_BYTES:
+                yield flush()
+                held, size = [], 0
+        if held:
+            yield flush()
+
+    return run
+
+
+def hot_digits(texts: DataFrame, length: int, hot_runs: int) -> np.ndarray:
+    """Leading digits of ``hot_runs`` runs or more, in order; of more than ``HOT_DIGITS`` the most frequent."""
+    counts = texts.mapInArrow(_frequent(length), "digit long, n long").groupBy("digit").agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("n") >= hot_runs).orderBy(F.desc("n"), "digit").limit(HOT_DIGITS).collect()
+    return np.sort(np.array([r["digit"] for r in rows], np.int64).view(np.uint64))
+
 
+def _among(digit: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    """Which digits are hot."""
+    return hot[np.minimum(np.searchsorted(hot, digit), len(hot) - 1)] == digit if len(hot) else np.zeros(len(digit), bool)
 
-def _request(buckets: int, length: int):
+
+REQUEST = "bucket int, docs binary, digits binary, texts binary, kind int"
+ASKED, SETTLED, HOT = range(3)
+
+
+def _request(buckets: int, length: int, hot: np.ndarray):
     """Runs of each task's documents by bucket of their digit.
 
     Of equal runs within a task only the earliest document's goes to its
     digit's bucket. The others are settled already and go to any bucket, so a
-    passage that very many documents share does not gather in one.
+    passage that very many documents share does not gather in one. Runs of a hot digit go by their text.
     """
 
     def rows(docs, digit, text):
@@ -159,13 +206,14 @@ def _request(buckets: int, length: int):
         starts = np.flatnonzero(np.r_[True, both[1:] != both[:-1]])
         lead = np.empty_like(docs)
         lead[order] = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff(np.r_[starts, len(docs)]))
-        for settled, keep in ((False, docs == lead), (True, docs != lead)):
+        often = _among(digit, hot)
+        for kind, keep in ((ASKED, (docs == lead) & ~often), (SETTLED, docs != lead), (HOT, (docs == lead) & often)):
             d, g, t = docs[keep], digit[keep], text[keep]
-            for b, at in _split((t if settled else g) % np.uint64(buckets)):
-                yield {"bucket": b, "docs": d[at].tobytes(), "digits": b"" if settled else _short(g[at]).tobytes(), "texts": _short(t[at]).tobytes(), "settled": settled}
+            for b, at in _split((g if kind == ASKED else t) % np.uint64(buckets)):
+                yield {"bucket": b, "docs": d[at].tobytes(), "digits": _short(g[at]).tobytes() if kind == ASKED else b"", "texts": _short(t[at]).tobytes(), "kind": kind}
 
     def run(batches):
-        schema = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("digits", pa.binary()), ("texts", pa.binary()), ("settled", pa.bool_())])
+        schema = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("digits", pa.binary()), ("texts", pa.binary()), ("kind", pa.int32())])
         held, size = [], 0
 
         def flush():
@@ -221,8 +269,8 @@ def _match(parts: int):
     """Settle the runs of one bucket: covered by an earlier document, or open where texts with one digit differ."""
 
     def run(table: pa.Table) -> pa.Table:
-        rows = table.select(["docs", "digits", "texts", "settled"]).to_pylist()
-        done, todo = [r for r in rows if r["settled"]], [r for r in rows if not r["settled"]]
+        rows = table.select(["docs", "digits", "texts", "kind"]).to_pylist()
+        todo, done, often = ([r for r in rows if r["kind"] == kind] for kind in (ASKED, SETTLED, HOT))
         docs = np.frombuffer(b"".join(r["docs"] for r in todo), "<i8")
         digit, text = (_long(b"".join(r[c] for r in todo)) for c in ("digits", "texts"))
         order = np.argsort(digit)
@@ -238,8 +286,19 @@ def _match(parts: int):
             covered = docs > docs[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]
             shared = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
             opened = ((np.add.reduceat(new_text, starts, dtype=int) > 1) & shared)[group] & ~covered
-        settled = np.frombuffer(b"".join(r["docs"] for r in done), "<i8"), _long(b"".join(r["texts"] for r in done))
-        return _answers(parts, (COVERED, docs[covered], text[covered]), (COVERED, *settled), (OPEN, docs[opened], text[opened]))
+        settled, hot = ((np.frombuffer(b"".join(r["docs"] for r in part), "<i8"), _long(b"".join(r["texts"] for r in part))) for part in (done, often))
+        order = np.lexsort(hot)
+        hot_docs, hot_text = hot[0][order], hot[1][order]
+        first = np.r_[True, hot_text[1:] != hot_text[:-1]][: len(hot_text)]
+        later = hot_docs > hot_docs[first][np.cumsum(first) - 1]
+        return _answers(
+            parts,
+            (COVERED, docs[covered], text[covered]),
+            (COVERED, *settled),
+            (COVERED, hot_docs[later], hot_text[later]),
+            (OPEN, docs[opened], text[opened]),
+            (OPEN, hot_docs[~later], hot_text[~later]),
+        )
 
     return run
 
@@ -257,26 +316,42 @@ def _listed(i: np.ndarray, text: np.ndarray, tagged: np.ndarray) -> np.ndarray:
     return np.flatnonzero(tagged[np.minimum(at, len(tagged) - 1)] == tag) if len(tagged) else at[:0]
 
 
-SUFFIXES = "bucket int, docs binary, starts binary, sizes binary, text binary"
+SUFFIXES = "bucket int, docs binary, starts binary, sizes binary, text binary, settled boolean"
 
 
-def _suffixes(buckets: int, length: int):
-    """The bytes of open runs, by bucket of their digit."""
+def _suffixes(buckets: int, length: int, hot: np.ndarray):
+    """The bytes of open runs, by bucket of their digit; for hot digits those of each window, by a checksum.
+
+    Of equal windows in a batch only the earliest document's is sent. The others are settled.
+    """
 
     def run(batches):
+        schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("docs", "starts", "sizes", "text")), ("settled", pa.bool_())])
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), blobs(batch.column(1))
             wanted = _tagged(batch.column(2).to_pylist())
-            sent: dict[int, list] = {}
+            sent: dict[tuple[int, bool], list] = {}
+            windows: dict[bytes, list] = {}
             for i, digit, text, first, last in _runs(texts, length):
                 at = _listed(i, text, wanted)
-                for b, n, start, stop in zip((digit[at] % np.uint64(buckets)).tolist(), i[at].tolist(), first[at].tolist(), last[at].tolist()):
-                    sent.setdefault(b, []).append((ids[n], start, texts[n][start : stop + length - 1]))
+                often = _among(digit[at], hot).tolist()
+                for b, n, start, stop, apart in zip((digit[at] % np.uint64(buckets)).tolist(), i[at].tolist(), first[at].tolist(), last[at].tolist(), often):
+                    if apart:
+                        for w in range(start, stop):
+                            windows.setdefault(texts[n][w : w + length], []).append((ids[n], w))
+                    else:
+                        sent.setdefault((b, False), []).append((ids[n], start, texts[n][start : stop + length - 1]))
+            for window, places in windows.items():
+                lead = min(places)[0]
+                for doc, w in places:
+                    settled = bool(doc > lead)
+                    b = int(doc) % buckets if settled else crc32(window) % buckets
+                    sent.setdefault((b, settled), []).append((doc, w, b"" if settled else window))
             out = [
-                {"bucket": b, "docs": np.array([r[0] for r in rows], "<i8").tobytes(), "starts": np.array([r[1] for r in rows], "<i8").tobytes(), "sizes": np.array([len(r[2]) for r in rows], "<i4").tobytes(), "text": b"".join(r[2] for r in rows)}
-                for b, rows in sent.items()
+                {"bucket": b, "docs": np.array([r[0] for r in rows], "<i8").tobytes(), "starts": np.array([r[1] for r in rows], "<i8").tobytes(), "sizes": np.array([len(r[2]) for r in rows], "<i4").tobytes(), "text": b"".join(r[2] for r in rows), "settled": settled}
+                for (b, settled), rows in sent.items()
             ]
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("docs", "starts", "sizes", "text"))]))
+            yield pa.RecordBatch.from_pylist(out, schema)
 
     return run
 
@@ -310,13 +385,16 @@ def _order(length: int, parts: int):
     """Order the suffixes of one bucket and return the repeated windows of each document."""
 
     def run(table: pa.Table) -> pa.Table:
+        done = table.filter(table["settled"])
+        known = (np.frombuffer(b"".join(done.column(c).to_pylist()), "<i8") for c in ("docs", "starts"))
+        table = table.filter(pa.compute.invert(table["settled"]))
         docs, starts, sizes, text = (b"".join(table.column(c).to_pylist()) for c in ("docs", "starts", "sizes", "text"))
         docs, starts, sizes = np.frombuffer(docs, "<i8"), np.frombuffer(starts, "<i8"), np.frombuffer(sizes, "<i4").astype(np.int64)
         n = sizes - length + 1
         run_of = np.repeat(np.arange(len(n)), n)
         within = np.arange(len(run_of)) - np.repeat(np.cumsum(n) - n, n)
         found = repeated_suffixes(text, (np.cumsum(sizes) - sizes)[run_of] + within, docs[run_of], length)
-        return _answers(parts, (WINDOWS, docs[run_of][found], (starts[run_of] + within)[found]))
+        return _answers(parts, (WINDOWS, docs[run_of][found], (starts[run_of] + within)[found]), (WINDOWS, *known))
 
     return run
 
@@ -356,7 +434,7 @@ def _cut(length: int):
     return run
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = 16 << 20) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = 16 << 20, hot_runs: int = HOT_RUNS) -> DataFrame:
     """Cut every byte covered by ``length`` bytes that also start in a document with a smaller id.
 
     Returns one row per input row: the id, ``n_bytes`` of the UTF-8 text,
@@ -365,17 +443,20 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     go. A null text counts as empty and texts shorter than ``length`` stay
     whole; rows that share an id are one place in the order and never remove
     from each other; a null id comes after all others. Other columns are ignored.
+    Digits of ``hot_runs`` runs or more are split, which changes no result.
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8}")
     buckets = byte_buckets(docs, text_col, bucket_bytes)
     texts = docs.select(order_key(id_col).alias("key"), F.col(text_col).alias("text"))
-    runs = texts.where(F.octet_length("text") >= length).mapInArrow(_request(buckets, length), REQUEST)
+    long = texts.where(F.octet_length("text") >= length)
+    hot = hot_digits(long, length, hot_runs)
+    runs = long.mapInArrow(_request(buckets, length, hot), REQUEST)
     answers = runs.groupBy("bucket").applyInArrow(_match(buckets), ANSWER)
     answers = answers.groupBy("part").applyInArrow(_gather((COVERED, OPEN)), "key long, found0 binary, found1 binary")
     joined = texts.join(answers, "key", "left")
     opened = joined.where(F.col("found1").isNotNull()).select("key", "text", "found1")
-    windows = opened.mapInArrow(_suffixes(buckets, length), SUFFIXES).groupBy("bucket").applyInArrow(_order(length, buckets), ANSWER)
+    windows = opened.mapInArrow(_suffixes(buckets, length, hot), SUFFIXES).groupBy("bucket").applyInArrow(_order(length, buckets), ANSWER)
     windows = windows.groupBy("part").applyInArrow(_gather((WINDOWS,)), "key long, found2 binary")
     parts = joined.select("key", "text", "found0").join(windows, "key", "left")
     cut = parts.mapInArrow(_cut(length), "key long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
