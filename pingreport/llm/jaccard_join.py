@@ -12,7 +12,10 @@ A neighbourhood's exact links come from a signature tree. Its nodes hold the
 OR-combined token bitmaps and the range of sizes of the sets below. The tree is
 traversed against itself, and a pair of nodes is left out if even the greatest possible overlap
 can't reach the threshold, or if all sets below are connected already.
-Large neighbourhoods are split into blocks, and each pair of blocks is a task.
+A large neighbourhood is divided into blocks, twice and at random, and a tree links the sets of
+each block. As a rule that connects nearly all sets that links can connect. A link that is
+still missing has an end outside the neighbourhood's largest group, so only the sets
+outside it are held against all others, again block by block.
 """
 
 from __future__ import annotations
@@ -133,9 +136,11 @@ def _neighbours(table: pa.Table) -> pa.Table:
 class SignatureTree:
     """Sets in leaves of limited size, under nodes with bitmaps and sizes."""
 
-    def __init__(self, sets: list[np.ndarray], leaf_sets: int = 64, leaf_tokens: int = 1 << 16):
-        self.sets, self.component = sets, np.arange(len(sets))
-        order, leaves, held = sorted(range(len(sets)), key=lambda i: len(sets[i])), [[]], 0
+    def __init__(self, sets: list[np.ndarray], known: np.ndarray | None = None, leaf_sets: int = 64, leaf_tokens: int = 1 << 16):
+        """``known`` numbers groups of sets that are connected already. They share leaves, so they are not compared again."""
+        self.sets, self.component = sets, np.arange(len(sets)) if known is None else known
+        grouped = np.where(np.bincount(self.component)[self.component] > 1, self.component, -1)
+        order, leaves, held = np.lexsort(([len(s) for s in sets], grouped)).tolist(), [[]], 0
         for i in order:
             if leaves[-1] and (len(leaves[-1]) == leaf_sets or held + len(sets[i]) > leaf_tokens):
                 leaves.append([])
@@ -207,12 +212,30 @@ class SignatureTree:
 
 
 def _connect(table: pa.Table) -> pa.Table:
-    """Link each set of a neighbourhood to the smallest id that it is connected with there."""
-    ids = table.column("id").to_numpy()
-    component = SignatureTree([shingles(t) for t in blobs(table.column("text").combine_chunks())]).connect()
-    least = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(least, component, ids)
-    return pa.table({"a": pa.array(ids), "b": pa.array(least[component]), "split": table.column("split")})
+    """Link each group of sets to the smallest group that it is connected with in this block."""
+    groups, known = np.unique(table.column("known").to_numpy(), return_inverse=True)
+    component = SignatureTree([shingles(t) for t in blobs(table.column("text").combine_chunks())], known.copy()).connect()
+    least = np.full(len(known), np.iinfo(np.int64).max)
+    np.minimum.at(least, component, groups[known])
+    links = pa.table({"a": pa.array(groups[known]), "b": pa.array(least[component]), "split": table.column("split")})
+    return links.group_by(["a", "b", "split"]).aggregate([])
+
+
+def _unconnected(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """Blocks in which all sets meet that no group holds together yet, save those of one neighbourhood's largest group.
+
+    ``sets`` has the columns ``id``, ``home``, ``n_shingles`` and ``known``, the group. The largest
+    group's blocks are numbered after those of the other sets, and never meet each other.
+    """
+    groups = sets.groupBy("home", "known").agg(F.sum("n_shingles").alias("size"))
+    homes = groups.groupBy("home").agg(F.max(F.struct("size", "known")).alias("main"), F.sum("size").alias("size"))
+    count = lambda size: F.ceil(size / block_shingles).cast("int")
+    homes = homes.select("home", F.col("main.known").alias("main"), count(F.col("main.size")).alias("inner"), count(F.col("size") - F.col("main.size")).alias("outer"))
+    in_main, place = F.col("known") == F.col("main"), F.xxhash64("id", F.lit(3))
+    own = F.when(in_main, F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).cast("int")
+    others = F.sequence(F.lit(0), F.col("outer") - 1 + F.when(in_main, 0).otherwise(F.col("inner")))
+    met = F.transform(others, lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    return sets.join(homes.where("outer > 0"), "home").select("id", "home", "known", F.lit(True).alias("split"), F.explode(met).alias("block"))
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_shingles: int = 1 << 22, bucket_bytes: int = 16 << 20) -> DataFrame:
@@ -233,13 +256,18 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     homes = near.union(near.select("component", "component").distinct()).toDF("id", "home")
     sizes = homes.join(classes.select("id", "n_shingles"), "id")
     blocks = sizes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    # Every pair of a home's blocks is one task: block i goes to (i, j) and (j, i) for each j.
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
-    placed = homes.join(blocks, "home").select("id", "home", (F.col("blocks") > 1).alias("split"), F.explode(pairs).alias("pair"))
-    gathered = texts.join(stored(placed, "neighbourhoods"), "id").groupBy("home", "pair").applyInArrow(_connect, "a long, b long, split boolean")
-    links = stored(gathered, "links")
-    connected = links.where("not split").select("a", "b").union(components(links.where("split").select("a", "b"))).groupBy("a").agg(F.min("b").alias("component"))
+    halls = F.transform(F.array(F.lit(1), F.lit(2)), lambda n: F.struct(n.alias("i"), F.pmod(F.xxhash64("id", n), "blocks").cast("int").alias("j")))
+    halls = F.when(F.col("blocks") > 1, halls).otherwise(F.slice(halls, 1, 1))
+    placed = sizes.join(blocks, "home").select("id", "home", F.col("id").alias("known"), (F.col("blocks") > 1).alias("split"), F.explode(halls).alias("block"), "n_shingles")
+    placed = stored(placed, "neighbourhoods")
+    compare = lambda sets, name: stored(texts.join(sets, "id").groupBy("home", "block").applyInArrow(_connect, "a long, b long, split boolean"), name)
+    links = compare(placed.drop("n_shingles"), "links")
+    found = components(links.where("split").select("a", "b"))
+    large = placed.where("split and block.i = 1").join(found, F.col("id") == F.col("node"), "left")
+    large = large.select("id", "home", "n_shingles", F.coalesce("component", "id").alias("known"))
+    more = compare(stored(_unconnected(large, block_shingles), "unconnected"), "more_links")
+    split = components(found.toDF("a", "b").union(more.select("a", "b")))
+    connected = links.where("not split").select("a", "b").union(split).groupBy("a").agg(F.min("b").alias("component"))
     named = classes.select("digest", F.col("id").alias("a")).join(connected, "a", "left").select("digest", F.coalesce("component", "a").alias("component"))
     out = features.select("id", "n_shingles", "digest").join(named, "digest", "left")
     back = lambda c: F.when(c != F.lit(2**63 - 1), c)
