@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pingreport.llm.common import blobs, order_key, slices, stored
 from pingreport.llm.components import components
+from pingreport.llm.repeats import bitmap, marks, possible
 
 WORDS = 5
 THRESHOLD = (3, 4)
@@ -238,6 +239,13 @@ def _unconnected(sets: DataFrame, block_shingles: int) -> DataFrame:
     return sets.join(homes.where("outer > 0"), "home").select("id", "home", "known", F.lit(True).alias("split"), F.explode(met).alias("block"))
 
 
+def _compared(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the groups that meet in each block of ``sets``. A bitmap of their ids keeps other texts out of the shuffle."""
+    bits = stored(bitmap(marks(sets.select(F.xxhash64("id").alias("hash")), "hash")), "compared")
+    met = possible(texts, F.xxhash64("id"), bits).join(sets.hint("merge"), "id")
+    return met.groupBy("home", "block").applyInArrow(_connect, "a long, b long, split boolean")
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_shingles: int = 1 << 22, bucket_bytes: int = 16 << 20) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -260,12 +268,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     halls = F.when(F.col("blocks") > 1, halls).otherwise(F.slice(halls, 1, 1))
     placed = sizes.join(blocks, "home").select("id", "home", F.col("id").alias("known"), (F.col("blocks") > 1).alias("split"), F.explode(halls).alias("block"), "n_shingles")
     placed = stored(placed, "neighbourhoods")
-    compare = lambda sets, name: stored(texts.join(sets, "id").groupBy("home", "block").applyInArrow(_connect, "a long, b long, split boolean"), name)
-    links = compare(placed.drop("n_shingles"), "links")
+    links = stored(_compared(texts, placed.drop("n_shingles")), "links")
     found = components(links.where("split").select("a", "b"))
     large = placed.where("split and block.i = 1").join(found, F.col("id") == F.col("node"), "left")
     large = large.select("id", "home", "n_shingles", F.coalesce("component", "id").alias("known"))
-    more = compare(stored(_unconnected(large, block_shingles), "unconnected"), "more_links")
+    more = stored(_compared(texts, stored(_unconnected(large, block_shingles), "unconnected")), "more_links")
     split = components(found.toDF("a", "b").union(more.select("a", "b")))
     connected = links.where("not split").select("a", "b").union(split).groupBy("a").agg(F.min("b").alias("component"))
     named = classes.select("digest", F.col("id").alias("a")).join(connected, "a", "left").select("digest", F.coalesce("component", "a").alias("component"))
