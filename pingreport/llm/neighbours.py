@@ -3,10 +3,11 @@
 Each vector's halves are quantised apart, so ``centroids`` squared cells cost
 only twice ``centroids`` distances. A query walks the pairs of centroids from the
 least summed distance on, by a heap, until their cells hold a given share of
-the different vectors. Vectors in those cells are compared exactly.
+the different vectors. Vectors in those cells are compared exactly. How large that share must be is
+measured on the sample that the centroids are fitted on: the better a table falls into clusters, the less is read.
 
-Rows are dealt to shards by a hash of the id, so each shard holds a part of
-every cell and no crowded cell ends up in one task.
+Small cells share a shard and a crowded cell is split over several, so no task holds more than
+its share of rows. A query goes only to the shards of the cells that it visits.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingreport.session import work_dir
+from pingreport.llm.common import stored
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -51,6 +52,40 @@ def centroid_pairs(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wante
     return out
 
 
+def share_needed(sample: np.ndarray, centres: list[np.ndarray], top: int, recall: float, queries: int = 128) -> float:
+    """The share of vectors to compare so that ``recall`` of the ``top`` neighbours within a sample are among them.
+
+    In the whole table the nearest vectors are nearer than in a sample, so it errs on the safe side.
+    """
+    sample = np.unique(sample, axis=0)
+    halves = _unit_halves(sample)
+    at = np.linspace(0, len(sample) - 1, min(queries, len(sample))).astype(int)
+    left, right = (_nearest(h, c) for h, c in zip(halves, centres))
+    cell = left.argmin(1) * len(centres[1]) + right.argmin(1)
+    sizes, unit, needed = np.bincount(cell, minlength=len(centres[0]) * len(centres[1])), np.hstack(halves), []
+    for q in at:
+        cosine = unit @ unit[q]
+        cosine[q] = -np.inf
+        order = np.argsort((left[q][:, None] + right[q]).ravel(), kind="stable")
+        held = np.empty(len(order))
+        held[order] = np.cumsum(sizes[order])
+        needed += (held[cell[np.argsort(-cosine)[: min(top, len(sample) - 1)]]] / len(sample)).tolist()
+    return float(np.quantile(needed, recall)) if needed else 1.0
+
+
+def deal_cells(rows: np.ndarray, shard_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first shard of each cell, and how many it has. Cells that fit share one; a larger cell has its own."""
+    first, count = np.zeros(len(rows), np.int64), np.maximum(1, np.ceil(rows / shard_rows)).astype(np.int64)
+    shard = held = 0
+    for cell, n in enumerate(rows):
+        if held and held + n > shard_rows:
+            shard, held = shard + 1, 0
+        first[cell], held = shard, held + n
+        if count[cell] > 1:
+            shard, held = shard + count[cell], 0
+    return first, count
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
 
@@ -71,13 +106,14 @@ def _assign(centres):
     return run
 
 
-def _probe(centres, sizes, wanted):
+def _probe(centres, sizes, wanted, first, count):
     def run(batches):
         for batch in batches:
             if len(batch):
                 left, right = (_nearest(h, c) for h, c in zip(_unit_halves(_matrix(batch.column(1))), centres))
                 cells = [centroid_pairs(a, b, sizes, wanted) for a, b in zip(left, right)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], names=["id", "vector", "cells"])
+                shards = [np.unique(np.concatenate([np.arange(first[c], first[c] + count[c]) for c in visited if sizes[c]])) for visited in cells]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32())), pa.array(shards, pa.list_(pa.int64()))], names=["id", "vector", "cells", "shards"])
 
     return run
 
@@ -120,15 +156,16 @@ def _search(top: int):
     return lambda key, index, queries: run(index, queries)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, top: int = 5, share: float = 0.55, centroids: int = 32, sample_rows: int = 16384, shard_rows: int = 32768, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query, top: int = 5, recall: float = 0.95, share: float | None = None, centroids: int | None = None, sample_rows: int = 16384, shard_rows: int = 32768, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``top`` vectors of largest cosine for each query, out of all others.
 
     ``is_query`` is a condition on the rows. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``, the cosine in double precision; ties go to
     the smaller id. Centroids are fitted on at most ``sample_rows`` vectors,
-    while every vector is indexed. ``share`` of the different vectors is compared with each
-    query: 0.55 finds over nine in ten true neighbours even among vectors without clusters. In a small table
-    it is as many as ``top`` neighbours and the query itself need.
+    while every vector is indexed. Their number grows with the root of the rows, from 32 to 256 a half, unless
+    given. ``share`` of the different vectors is compared with each query, by default
+    as many as finding ``recall`` of the true neighbours takes in the sample. 1 compares all. In a small table
+    it is at least as many as ``top`` neighbours and the query itself need.
 
     Rows without an id, and vectors that are null, zero, of another length than
     most, or hold a null or non-finite component, take no part. Rows that share an id are
@@ -143,20 +180,24 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 5, share: float
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("vector") == size["size"])
     sample = _matrix(pa.array([r.vector for r in usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").collect()]))
+    centroids = centroids or int(min(256, max(32, math.sqrt(size["count"] / 64))))
     centres = [fit_centroids(h, centroids) for h in _unit_halves(sample)]
-    path = work_dir(spark, "vector_index")
-    usable.select("id", "vector").mapInArrow(_assign(centres), "id long, vector array<double>, cell int").write.parquet(path)
-    index = spark.read.parquet(path)
-    sizes = np.zeros(len(centres[0]) * len(centres[1]))
-    for r in index.groupBy("cell").agg(F.approx_count_distinct(F.xxhash64("vector")).alias("n")).collect():  # a row per cell
-        sizes[r.cell] = r.n
+    share = share or share_needed(sample, centres, top, recall)
+    index = stored(usable.select("id", "vector").mapInArrow(_assign(centres), "id long, vector array<double>, cell int"), "vector_index")
+    sizes, rows = np.zeros((2, len(centres[0]) * len(centres[1])))
+    for r in index.groupBy("cell").agg(F.approx_count_distinct(F.xxhash64("vector")).alias("n"), F.count("*").alias("rows")).collect():  # a row per cell
+        sizes[r.cell], rows[r.cell] = r.n, r.rows
+    first, count = deal_cells(rows, shard_rows)
     queries = usable.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
-    queries = queries.mapInArrow(_probe(centres, sizes, max(share * sizes.sum(), top + 1)), "id long, vector array<double>, cells array<int>")
-    shards = max(1, math.ceil(size["count"] / shard_rows))
-    left = index.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int"))
-    blocks = max(1, math.ceil(usable.where("asks").count() / shard_rows))
-    left = left.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    probe = _probe(centres, sizes, max(share * sizes.sum(), top + 1), first, count)
+    queries = stored(queries.mapInArrow(probe, "id long, vector array<double>, cells array<int>, shards array<long>"), "vector_queries")
+    # A shard that very many queries visit is searched for a block of them at a time.
+    visits = queries.select(F.explode("shards").alias("shard")).groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("blocks"))
+    visits = stored(visits, "vector_visits")
+    cells = F.broadcast(spark.createDataFrame([(c, int(first[c]), int(count[c])) for c in np.flatnonzero(rows).tolist()], "cell int, first long, parts long"))
+    left = index.join(cells, "cell").select("id", "vector", "cell", (F.col("first") + F.pmod(F.xxhash64("id", "vector"), "parts")).alias("shard"))
+    left = left.join(visits, "shard").select("id", "vector", "cell", "shard", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    right = queries.select("id", "vector", "cells", F.explode("shards").alias("shard")).join(visits, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks")
     found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(_search(top), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

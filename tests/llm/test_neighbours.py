@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from pingreport.llm.neighbours import centroid_pairs, nearest_neighbours
+from pingreport.llm.neighbours import centroid_pairs, deal_cells, fit_centroids, nearest_neighbours, share_needed
 
 
 def test_recall_against_brute_force(spark):
@@ -43,3 +43,17 @@ def test_pairs_come_in_order_of_summed_distance():
     left, right = np.array([3.0, 1.0]), np.array([0.5, 4.0, 1.0])
     assert centroid_pairs(left, right, np.ones(6), 6) == [3, 5, 0, 2, 4, 1]
     assert centroid_pairs(left, right, np.ones(6), 2) == [3, 5]
+
+
+def test_clustered_vectors_need_a_smaller_share():
+    rng = np.random.default_rng(5)
+    loose = rng.normal(size=(3000, 16))
+    tight = rng.normal(size=(60, 16))[rng.integers(0, 60, 3000)] + 0.1 * loose
+    halves = lambda x: [h for h in np.split(x / np.linalg.norm(x, axis=1, keepdims=True), 2, axis=1)]
+    share = {n: share_needed(x, [fit_centroids(h, 16) for h in halves(x)], 5, 0.95) for n, x in (("loose", loose), ("tight", tight))}
+    assert share["tight"] < 0.15 < share["loose"] <= 1
+
+
+def test_crowded_cells_are_split_and_small_ones_share_a_shard():
+    first, count = deal_cells(np.array([3, 4, 0, 25, 5, 6, 10]), 10)
+    assert first.tolist() == [0, 0, 0, 1, 4, 5, 6] and count.tolist() == [1, 1, 1, 3, 1, 1, 1]
