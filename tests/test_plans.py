@@ -7,6 +7,7 @@ import pytest
 from helpers import plain_report
 from pyspark.sql import functions as F
 
+from pingreport.operators.parse import parse_pings
 from pingreport.plans import audits, index, late, lateness, parsing, reports
 from pingreport.plans.common import parsed_archive, parsed_messages, valid_messages
 from pingreport.sources.tables import read_index_docs, read_messages
@@ -174,3 +175,51 @@ def test_index_merges(spark, small_dir):
     backfill = {r.doc_id for r in loaded.where("source = 'backfill'").collect()}
     after = by_id(loaded)
     assert backfill and all(after[k] == v for k, v in before.items() if k not in backfill) and after.keys() == before.keys() | backfill
+
+
+def test_every_ping_has_its_window_watermark_and_class(spark, small_dir, pings, classes):
+    judged, _ = classes
+    bounds = [(r.seq, r.ts, r.ts - r.ts % WINDOW, r.ts - r.ts % WINDOW + WINDOW) for r in pings]
+    assert table(reports.window_assign(spark, small_dir), "ts", "window_start", "window_end") == sorted(bounds, key=repr)
+    marks, greatest = [], 0
+    for r in pings:
+        marks.append((r.seq, r.ts, greatest - 10_000))
+        greatest = max(greatest, r.ts)
+    assert table(lateness.watermark_trace(spark, small_dir), "ts", "watermark") == sorted(marks, key=repr)
+    assert dict(map(tuple, lateness.lateness_classify(spark, small_dir).select("seq", "lateness").collect())) == judged
+
+
+def test_each_partition_judged_by_itself(spark, small_dir, pings):
+    expected = {}
+    for partition in {r.partition for r in pings}:
+        own = [(r.seq, 0, r.ts, r.sim, r.lonlat, 0) for r in pings if r.partition == partition]
+        results, too_late = plain_report(own)
+        expected |= {p[0]: "on_time" for p in own} | {r[4]: "late_allowed" for r in results if r[4] is not None} | dict.fromkeys(too_late, "too_late")
+    assert dict(map(tuple, lateness.lateness_by_partition(spark, small_dir).select("seq", "lateness").collect())) == expected
+
+
+def test_latest_times_and_first_results(spark, small_dir, pings, classes):
+    latest = [(*key, max(r.ts for r in rows)) for key, rows in windows(pings).items()]
+    assert table(reports.window_latest_time(spark, small_dir).drop("time"), "window_start", "latest_ts") == sorted(latest, key=repr)
+    first = [(*r[:3], r[5], r[6]) for r in classes[1] if r[3] == 0]
+    got = lateness.report_on_time(spark, small_dir).select("sim", "lonlat", "window_start", "latest_ts", "count")
+    assert table(got, "window_start", "latest_ts") == sorted(first, key=repr)
+
+
+def test_stable_ids_and_bulk_requests(spark, small_dir, pings, classes):
+    judged, _ = classes
+    kept = Counter((r.sim, r.lonlat, r.ts - r.ts % WINDOW) for r in pings if judged[r.seq] != "too_late")
+    docs = index.index_documents_stable_id(spark, small_dir).collect()
+    assert len({r.doc_id for r in docs}) == len(docs)
+    assert Counter((r.sim, r.lonlat, r["count"]) for r in docs) == Counter((*k[:2], n) for k, n in kept.items())
+    lines = index.index_bulk_actions(spark, small_dir).collect()
+    sent = {json.loads(r.action_line)["index"]["_id"]: json.loads(r.source_line) for r in lines}
+    written = index.index_documents(spark, small_dir).select("doc_id", "time", "sim", "lonlat", "count").collect()
+    assert len(lines) == len(written) and sent == {r.doc_id: {f: r[f] for f in ("time", "sim", "lonlat", "count")} for r in written}
+
+
+def test_published_pings_read_back(spark, small_dir):
+    published = audits.ping_publish_roundtrip(spark, small_dir)
+    again = parse_pings(published).where("reason is null").selectExpr("sim", "lonlat", "unix_millis(ts) div 1000").collect()
+    archive = parsed_archive(spark, small_dir).where("reason is null").selectExpr("sim", "lonlat", "unix_millis(ts) div 1000").collect()
+    assert Counter(map(tuple, again)) == Counter(map(tuple, archive))
