@@ -1,18 +1,18 @@
 """Approximate nearest neighbours by cosine with an inverted multi-index.
 
 Each vector's halves are quantised apart, so ``centroids`` squared cells cost
-only twice ``centroids`` distances. A query walks the pairs of centroids from the
-least summed distance on, by a heap, until their cells hold a given share of
+only twice ``centroids`` distances. A query takes the pairs of centroids from the
+least summed distance on, until their cells hold a given share of
 the different vectors. Vectors in those cells are compared exactly. How large that share must be is
 measured on the sample that the centroids are fitted on: the better a table falls into clusters, the less is read.
 
 Small cells share a shard and a crowded cell is split over several, so no task holds more than
-its share of rows. A query goes only to the shards of the cells that it visits.
+its share of rows. A query goes only to the shards of the cells that it visits. It takes along how far it
+reaches, not a list of its cells, whose length would grow with the table.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
@@ -38,18 +38,8 @@ def fit_centroids(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 def centroid_pairs(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted: float) -> list[int]:
     """Cells in order of summed distance, until they hold ``wanted`` vectors."""
-    a, b = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
-    heap, seen, out, held = [(left[a[0]] + right[b[0]], 0, 0)], {(0, 0)}, [], 0
-    while heap and held < wanted:
-        _, i, j = heapq.heappop(heap)
-        cell = int(a[i] * len(right) + b[j])
-        out.append(cell)
-        held += sizes[cell]
-        for n in ((i + 1, j), (i, j + 1)):
-            if n[0] < len(a) and n[1] < len(b) and n not in seen:
-                seen.add(n)
-                heapq.heappush(heap, (left[a[n[0]]] + right[b[n[1]]], *n))
-    return out
+    order = np.argsort((left[:, None] + right).ravel(), kind="stable")
+    return order[: np.searchsorted(np.cumsum(sizes[order]), wanted) + 1].tolist()
 
 
 def share_needed(sample: np.ndarray, centres: list[np.ndarray], top: int, recall: float, queries: int = 128) -> float:
@@ -86,8 +76,9 @@ def deal_cells(rows: np.ndarray, shard_rows: int) -> tuple[np.ndarray, np.ndarra
     return first, count
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
 def _unit_halves(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,19 +98,29 @@ def _assign(centres):
 
 
 def _probe(centres, sizes, wanted, first, count):
+    """Add how far each query reaches, as the summed distance of its last cell, and the shards it visits."""
+    shards = int((first + count).max())
+
+    def visited(cells: np.ndarray) -> np.ndarray:
+        cells = cells[sizes[cells] > 0]
+        opened, closed = (np.bincount(at, minlength=shards + 1) for at in (first[cells], (first + count)[cells]))
+        return np.flatnonzero(np.cumsum(opened - closed))
+
     def run(batches):
         for batch in batches:
             if len(batch):
-                left, right = (_nearest(h, c) for h, c in zip(_unit_halves(_matrix(batch.column(1))), centres))
-                cells = [centroid_pairs(a, b, sizes, wanted) for a, b in zip(left, right)]
-                shards = [np.unique(np.concatenate([np.arange(first[c], first[c] + count[c]) for c in visited if sizes[c]])) for visited in cells]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32())), pa.array(shards, pa.list_(pa.int64()))], names=["id", "vector", "cells", "shards"])
+                reach, at = [], []
+                for left, right in zip(*(_nearest(h, c) for h, c in zip(_unit_halves(_matrix(batch.column(1))), centres))):
+                    cells = np.array(centroid_pairs(left, right, sizes, wanted))
+                    reach.append(left[cells[-1] // len(right)] + right[cells[-1] % len(right)])
+                    at.append(visited(cells))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(reach, pa.float64()), pa.array(at, pa.list_(pa.int64()))], names=["id", "vector", "reach", "shards"])
 
     return run
 
 
-def _search(top: int):
-    """Compare a shard's vectors with the queries that visit their cells."""
+def _search(centres, top: int):
+    """Compare a shard's vectors with the queries that reach their cells."""
 
     def run(index: pa.Table, queries: pa.Table) -> pa.Table:
         schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -129,16 +130,14 @@ def _search(top: int):
         ids, cell, x = index.column("id").to_numpy(), index.column("cell").to_numpy(), _matrix(index.column("vector"))
         own, q = queries.column("id").to_numpy(), _matrix(queries.column("vector"))
         norm, q_norm = np.linalg.norm(x, axis=1), np.linalg.norm(q, axis=1)
-        visits = queries.column("cells").to_pylist()
-        by_cell: dict[int, list[int]] = {}
-        for n, cells in enumerate(visits):
-            for c in cells:
-                by_cell.setdefault(c, []).append(n)
+        left, right = (_nearest(h, c) for h, c in zip(_unit_halves(q), centres))
+        # Sums may differ in the last bits from those that the reach was taken from.
+        reach = queries.column("reach").to_numpy() + 1e-9
         best = np.full((len(q), top), -np.inf)
         best_id = np.full((len(q), top), -1, np.int64)
         starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
         for a, b in zip(starts, [*starts[1:], len(cell)]):
-            n = np.array(by_cell.get(int(cell[a]), []), int)
+            n = np.flatnonzero(left[:, cell[a] // len(centres[1])] + right[:, cell[a] % len(centres[1])] <= reach)
             for n in np.array_split(n, 1 + len(n) * (b - a) // 2_000_000):
                 if not len(n):
                     continue
@@ -190,14 +189,14 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 5, recall: float
     first, count = deal_cells(rows, shard_rows)
     queries = usable.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
     probe = _probe(centres, sizes, max(share * sizes.sum(), top + 1), first, count)
-    queries = stored(queries.mapInArrow(probe, "id long, vector array<double>, cells array<int>, shards array<long>"), "vector_queries")
+    queries = stored(queries.mapInArrow(probe, "id long, vector array<double>, reach double, shards array<long>"), "vector_queries")
     # A shard that very many queries visit is searched for a block of them at a time.
     visits = queries.select(F.explode("shards").alias("shard")).groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("blocks"))
     visits = stored(visits, "vector_visits")
     cells = F.broadcast(spark.createDataFrame([(c, int(first[c]), int(count[c])) for c in np.flatnonzero(rows).tolist()], "cell int, first long, parts long"))
     left = index.join(cells, "cell").select("id", "vector", "cell", (F.col("first") + F.pmod(F.xxhash64("id", "vector"), "parts")).alias("shard"))
     left = left.join(visits, "shard").select("id", "vector", "cell", "shard", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    right = queries.select("id", "vector", "cells", F.explode("shards").alias("shard")).join(visits, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks")
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(_search(top), "query_id long, vec_id long, score double")
+    right = queries.select("id", "vector", "reach", F.explode("shards").alias("shard")).join(visits, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks")
+    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(_search(centres, top), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

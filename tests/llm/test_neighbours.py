@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pingreport.llm.neighbours import centroid_pairs, deal_cells, fit_centroids, nearest_neighbours, share_needed
+from pingreport.llm.neighbours import _probe, centroid_pairs, deal_cells, fit_centroids, nearest_neighbours, share_needed
 
 
 def test_recall_against_brute_force(spark):
@@ -57,3 +58,15 @@ def test_clustered_vectors_need_a_smaller_share():
 def test_crowded_cells_are_split_and_small_ones_share_a_shard():
     first, count = deal_cells(np.array([3, 4, 0, 25, 5, 6, 10]), 10)
     assert first.tolist() == [0, 0, 0, 1, 4, 5, 6] and count.tolist() == [1, 1, 1, 3, 1, 1, 1]
+
+
+def test_what_a_query_takes_along_does_not_grow_with_the_cells():
+    x = np.random.default_rng(2).normal(size=(600, 8))
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([x[0].tolist()])], names=["id", "vector"])
+    size = {}
+    for k in (4, 64):
+        centres = [fit_centroids(h, k) for h in np.split(x / np.linalg.norm(x, axis=1, keepdims=True), 2, axis=1)]
+        first, count = deal_cells(np.ones(k * k), 10_000)
+        [row] = _probe(centres, np.ones(k * k), k * k / 2, first, count)([batch])
+        size[k] = row.nbytes
+    assert size[4] == size[64]
