@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pingreport.operators.reports import assign_windows
 from pingreport.plans.common import valid_messages, write_table
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1% for the few
-# window groups, 2% for the many per-SIM groups (a 4 K-register sketch each).
+# Relative standard deviation of the HyperLogLog++ sketches of the few window groups.
 WINDOW_RSD = 0.01
-SIM_RSD = 0.02
+# The many SIMs have sketches that start as short lists and grow to 2**12 registers, off by 1.6%, only where needed.
+SIM_LG_REGISTERS = 12
 
 # Rank accuracy of the quantile sketch: ranks are off by at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -28,9 +28,9 @@ def approx_distinct_sims_per_window(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_distinct_positions_per_sim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct positions per SIM."""
+    """Estimated distinct positions per SIM. Positions are hashed first, as the sketch skips an empty text."""
     v = valid_messages(spark, data_dir)
-    return v.groupBy("sim").agg(F.approx_count_distinct("lonlat", SIM_RSD).alias("approx_positions"))
+    return v.groupBy("sim").agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("lonlat"), SIM_LG_REGISTERS)).alias("approx_positions"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
