@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pingreport.config import ReportConfig
 from pingreport.functions.lines import parse_late_line
-from pingreport.functions.timestamps import epoch_millis_ts, lenient_ts, strict_ts
+from pingreport.functions.timestamps import _rolled_ts, epoch_millis_ts, lenient_ts, strict_ts
 from pingreport.operators.parse import parse_pings
 from pingreport.plans.reports import ping_report
 
@@ -155,3 +155,12 @@ def test_times_past_the_last_year_are_unreadable(spark):
 def test_report_reads_only_the_message_text(spark, small_dir):
     plan = ping_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_plain_times_are_read_by_a_cast_as_field_by_field(spark):
+    """Texts in the strict layout, some of them no real time: both ways agree, and the long way is a lambda of its own."""
+    texts = [f"{y}-{md} {t}" for y in ("0000", "0001", "1582", "1969", "2024", "2026", "9999") for md in ("02-29", "10-10", "12-31", "00-00", "13-40") for t in ("00:00:00", "23:59:59", "24:00:00", "12:60:61", "99:99:99")]
+    df = spark.createDataFrame([(t,) for t in texts], "dt string")
+    rows = df.select("dt", lenient_ts(F.col("dt")).cast("string").alias("a"), _rolled_ts(F.col("dt")).cast("string").alias("b")).collect()
+    assert [r for r in rows if r.a != r.b] == []
+    assert "lambda" in df.select(lenient_ts(F.col("dt")))._jdf.queryExecution().toString()
