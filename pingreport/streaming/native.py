@@ -21,6 +21,9 @@ counted, so a heartbeat past every window closes them all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +64,22 @@ def native_report(stream: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return agg.select(*KEY, F.col("w.start").alias("window_start"), format_time("latest_ts").alias("time"), "count")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let a stream started in the block keep its state in at most two partitions for each core, and no more than the session's.
+
+    Every micro-batch opens and commits the state of every partition, also where it has no record for it. A stream keeps the
+    number it first started with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class UpsertByWindow:
     """``foreachBatch`` sink of update mode: each batch's updated rows under ``batch_id=n``.
 
@@ -86,27 +105,29 @@ class UpsertByWindow:
 
 def start_update(stream: DataFrame, sink: UpsertByWindow, checkpoint_dir: str, cfg: ReportConfig = DEFAULT):
     """Run the native report in update mode into ``sink``; stops when the available input is consumed."""
-    return (
-        native_report(stream, cfg)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(stream.sparkSession):
+        return (
+            native_report(stream, cfg)
+            .writeStream.outputMode("update")
+            .foreachBatch(sink)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def start_append(stream: DataFrame, out_dir: str, checkpoint_dir: str, cfg: ReportConfig = DEFAULT):
     """Run the native report in append mode into a Parquet folder; each window is written once."""
-    return (
-        native_report(stream, cfg)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(stream.sparkSession):
+        return (
+            native_report(stream, cfg)
+            .writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", out_dir)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 LANDING_COLUMNS = ["seq", "partition", "offset", "broker_ts", "value"]
